@@ -22,14 +22,18 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float):
+    if isinstance(v, float) or (hasattr(v, "dtype") and getattr(v.dtype, "kind", "") == "f"):
+        v = float(v)
         if math.isnan(v):
             return None
         return v
     if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
+        v = v.tolist()
+        if not isinstance(v, list):
+            return _norm(v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
