@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +22,14 @@ from riskframe.operators import explain
 from riskframe.operators import profiling as prof
 from riskframe.operators import splitting
 from riskframe.operators import training as tr
-from riskframe.operators.cleaning import (APPLICATION_DERIVED_COLUMNS, application_derived_features,
-                                          clean_application)
+from riskframe.operators.cleaning import application_derived_features, clean_application
 from riskframe.plans import features as feat
-from riskframe.session import scratch_dir
+from riskframe.session import ensure_checkpoint_dir, scratch_dir
 from riskframe.sources.tables import APPLICATIONS, KEY, LABEL, read_table
 
 EXCLUDED = ["age_binned"]
 SPARSE_PCT = 75.0
+COLLINEAR_R = 0.95
 SEED = 1
 _MEMO: dict = {}
 
@@ -65,8 +66,9 @@ def sparse_columns(df: DataFrame, columns: list[str], limit: float = 75.0) -> li
 def _pipeline(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Encoder, gap filler and assembler fitted on the training split (sparse columns left out)."""
     def build():
-        train = _split_features(spark, data_dir).where(F.col("split") == "train")
-        return tr.fit_feature_pipeline(train, EXCLUDED, drop_sparse=SPARSE_PCT)
+        train = _split_features(spark, data_dir).where(F.col("split") == "train").drop("split")
+        return tr.fit_feature_pipeline(train, EXCLUDED, drop_sparse=SPARSE_PCT,
+                                       drop_collinear=COLLINEAR_R)
     return _memo(spark, data_dir, "pipeline", build)
 
 
@@ -76,7 +78,10 @@ def _assembled(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = _split_features(spark, data_dir)
         out = _pipeline(spark, data_dir).transform(tr.labelled_frame(rows))
         out = out.join(rows.select(KEY, "split"), KEY)
-        return tr.with_class_weights_from(out, out.where(F.col("split") == "train")).persist()
+        out = tr.with_class_weights_from(out, out.where(F.col("split") == "train"))
+        # Training runs many jobs per tree; a checkpoint cuts the long feature lineage.
+        ensure_checkpoint_dir(spark)
+        return out.select(KEY, LABEL, "split", tr.WEIGHT, tr.FEATURES).checkpoint(eager=True)
     return _memo(spark, data_dir, "assembled", build)
 
 
@@ -126,7 +131,6 @@ def _valid(spark, data_dir) -> DataFrame:
 
 
 def _scores(model, df: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
     return model.transform(df).select(
         KEY, vector_to_array(F.col("probability"))[1].alias("score"))
 
@@ -155,7 +159,7 @@ def boosted_tree_model(spark: SparkSession, data_dir: str, depth: int = 5, trees
 def _folded_train(spark, data_dir) -> DataFrame:
     train = _train(spark, data_dir)
     folds = splitting.stratified_folds(train.select(KEY, LABEL), KEY, LABEL, 5, SEED)
-    return train.join(folds.select(KEY, "fold"), KEY)
+    return train.join(folds.select(KEY, "fold"), KEY).checkpoint(eager=True)
 
 
 FAMILIES = ("decision_tree", "boosted_unweighted", "boosted_weighted")
@@ -163,7 +167,7 @@ FAMILIES = ("decision_tree", "boosted_unweighted", "boosted_weighted")
 
 def _search(spark: SparkSession, data_dir: str) -> dict:
     def build():
-        data = _folded_train(spark, data_dir).persist()
+        data = _folded_train(spark, data_dir)
         out = {}
         for fam in FAMILIES:
             setting, cv_auc, model = tr.cross_validated_search(data, fam, 10, SEED)
@@ -259,3 +263,115 @@ def score_applications(spark: SparkSession, data_dir: str, model_dir: str | None
     target = out_dir or scratch_dir(spark, "application-scores")
     out.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ------------------------------------------------------------------ feature selection
+
+def feature_selection_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               threshold: float = 0.95) -> DataFrame:
+    """Keep or drop each encoded feature: sparse on train, unprotected collinear, or unimportant
+    to a boosted model refitted on the survivors. Writes the keep and drop lists."""
+    train_rows = _split_features(spark, data_dir).where(F.col("split") == "train").drop("split")
+    encoder = _pipeline(spark, data_dir).stages[0]
+    candidates = encoder.feature_names()
+    encoded = encoder.transform(train_rows)
+    sparse = set(sparse_columns(encoded, candidates, SPARSE_PCT))
+    first = dict(tr.importances(_scoring_model(spark, data_dir)))
+    pearson = assoc.pairwise_pearson(encoded, candidates)
+    partners = {r["column_name"] for r in _first_partner(pearson, threshold).collect()}
+    collinear = {c for c in candidates
+                 if c not in sparse and c in partners and first.get(c, 0.0) == 0.0}
+    survivors = [c for c in candidates if c not in sparse and c not in collinear]
+    refit_pipe = tr.fit_feature_pipeline(train_rows, EXCLUDED, keep=survivors, encoder=encoder)
+    refit = tr.fit_model(refit_pipe, train_rows, tr.boosted_trees())
+    second = dict(tr.importances(refit))
+    rows = []
+    for c in candidates:
+        reason = ("sparse" if c in sparse else "collinear" if c in collinear
+                  else "unimportant" if second.get(c, 0.0) == 0.0 else None)
+        rows.append((c, reason is None, reason))
+    manifest = spark.createDataFrame(rows, "feature string, kept boolean, reason string")
+    target = out_dir or scratch_dir(spark, "feature-manifest")
+    ordered = spark.createDataFrame([(i, c) for i, c in enumerate(candidates)],
+                                    "ordinal int, feature string")
+    listed = ordered.join(manifest, "feature").orderBy("ordinal")
+    listed.where("kept").select("ordinal", "feature").coalesce(1).write.mode("overwrite").csv(
+        f"{target}/keep", header=True)
+    listed.where("NOT kept").select("ordinal", "feature", "reason").coalesce(1).write.mode(
+        "overwrite").csv(f"{target}/drop", header=True)
+    return manifest
+
+
+# ------------------------------------------------------------------ feature-set comparison
+
+def _feature_sets(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
+    apps = read_table(spark, data_dir, APPLICATIONS)
+    cleaned = clean_application(apps)
+    derived = application_derived_features(apps)
+    prev = feat.previous_application_features(spark, data_dir)
+    inst = feat.installment_features(spark, data_dir)
+    bureau = feat.bureau_features(spark, data_dir)
+    history = derived.join(prev, KEY, "left").join(inst, KEY, "left")
+    return [("application", cleaned), ("derived", derived), ("history", history),
+            ("bureau", history.join(bureau, KEY, "left"))]
+
+
+def feature_set_auc_comparison(spark: SparkSession, data_dir: str, draws: int = 10
+                               ) -> DataFrame:
+    """Cross-validated ROC AUC of a quick boosted probe on four growing feature sets."""
+    rows = []
+    for name, table in _feature_sets(spark, data_dir):
+        labelled = tr.finite_doubles(table).where(F.col(LABEL).isNotNull())
+        split = splitting.assign_split(labelled, KEY, SEED)
+        train = split.where(F.col("split") == "train").drop("split")
+        pipe = tr.fit_feature_pipeline(train, EXCLUDED, drop_sparse=SPARSE_PCT,
+                                       drop_collinear=COLLINEAR_R)
+        data = tr.with_class_weights(pipe.transform(tr.labelled_frame(train)))
+        folds = splitting.stratified_folds(data.select(KEY, LABEL), KEY, LABEL, 5, SEED)
+        ensure_checkpoint_dir(spark)
+        data = data.join(folds.select(KEY, "fold"), KEY).select(
+            KEY, LABEL, "fold", tr.WEIGHT, tr.FEATURES).checkpoint(eager=True)
+        _, auc, _ = tr.cross_validated_search(data, "quick_probe", draws, SEED)
+        rows.append((name, len(tr.feature_names(pipe)), float(auc)))
+    return spark.createDataFrame(rows, "feature_set string, n_features bigint, cv_auc double")
+
+
+# ------------------------------------------------------------------ end-to-end run
+
+def credit_decision_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        target_recall: float = 0.70) -> DataFrame:
+    """Raw tables to priced decisions: ingest, features, the best boosted family of the search,
+    a threshold for the target recall on validation, decisions and money value on test."""
+    from riskframe.plans.loading import ingest_loan_tables
+    root = out_dir or scratch_dir(spark, "decision-run")
+    ingest_loan_tables(spark, data_dir, f"{root}/ingest").collect()
+    curated = f"{root}/ingest/curated"
+    client_feature_table(spark, curated).write.mode("overwrite").parquet(
+        f"{root}/client_features.parquet")
+    found = _search(spark, curated)
+    family = max(("boosted_unweighted", "boosted_weighted"), key=lambda f: found[f][1])
+    model = PipelineModel(stages=[*_pipeline(spark, curated).stages, found[family][2]])
+    model.write().overwrite().save(f"{root}/model")
+    rows = tr.finite_doubles(spark.read.parquet(f"{root}/client_features.parquet"))
+    rows = splitting.assign_split(rows.where(F.col(LABEL).isNotNull()), KEY, SEED)
+    scored = (tr.score(model, rows.withColumn(LABEL, F.col(LABEL).cast("double")), "SCORE")
+              .join(rows.select(KEY, "split", F.col(LABEL).alias("y"), "AMT_CREDIT"), KEY)
+              .withColumn("run", F.lit(1)))
+    valid = scored.where(F.col("split") == "valid")
+    test = scored.where(F.col("split") == "test")
+    pr = ev.precision_recall_curve(valid, ["run"])
+    chosen = ev.threshold_for_recall(pr, ["run"], target_recall).first()
+    threshold = chosen["threshold"]
+    decisions = test.select(KEY, "SCORE", ev.decide("SCORE", threshold).alias("rejected"))
+    decisions.write.mode("overwrite").parquet(f"{root}/test_decisions.parquet")
+    metrics = ev.classification_metrics(test, ["run"], threshold).first()
+    value = ev.credit_outcome_value(test, ["run"], threshold).drop("run", "threshold",
+                                                                  "total_credit")
+    summary = value.select(
+        F.lit(threshold).cast("double").alias("threshold"),
+        F.lit(chosen["recall"]).cast("double").alias("valid_recall"),
+        F.lit(metrics["recall"]).cast("double").alias("test_recall"),
+        F.lit(metrics["precision"]).cast("double").alias("test_precision"),
+        "good_issued", "good_rejected", "bad_issued", "bad_rejected", "gained", "lost")
+    summary.write.mode("overwrite").parquet(f"{root}/priced_outcome.parquet")
+    return spark.read.parquet(f"{root}/priced_outcome.parquet")
