@@ -190,3 +190,20 @@ def applicant_repayment_summary(spark: SparkSession, data_dir: str) -> DataFrame
     with the per-client instalment roll-up (NULLs for applicants without payments)."""
     apps = read_table(spark, data_dir, APPLICATIONS).select(KEY, "TARGET", "AMT_CREDIT")
     return apps.join(installment_features(spark, data_dir), KEY, "left")
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000
+                           ) -> DataFrame:
+    """Approximate quartiles of payment day differences per client.
+
+    ``percentile_approx`` keeps a fixed-size quantile summary per client and merges
+    partial summaries across tasks, so a client holding a large share of all
+    payments costs the same memory as any other (rank error about 1 / accuracy).
+    """
+    rows = rollups.payment_row_features(read_table(spark, data_dir, INSTALMENT_PAYMENTS))
+    q = F.percentile_approx("delayed_days", [0.25, 0.5, 0.75], accuracy)
+    agg = rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.count("delayed_days").alias("payments"), q.alias("_q"))
+    return agg.select(KEY, F.col("payments").cast("long"),
+                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+                      F.col("_q")[2].alias("q75"))

@@ -138,3 +138,29 @@ def test_organization_grouping_matches_brute_force(spark, sf001):
     for raw, grouped in cleaning.organization_type_grouping(extra).collect():
         assert grouped == _brute_group(raw), raw
     assert not math.isnan(_brute_score("bank", "bank"))
+
+
+def test_approx_delay_quantiles_within_rank_error(spark, sf001):
+    import duckdb
+    import os
+    got = {r["SK_ID_CURR"]: r for r in q.approx_delay_quantiles(spark, sf001).collect()}
+    con = duckdb.connect()
+    path = os.path.join(sf001, "instalment_payments.parquet")
+    vals = {}
+    for k, v in con.execute(f"SELECT SK_ID_CURR, DAYS_INSTALMENT - DAYS_ENTRY_PAYMENT FROM "
+                            f"read_parquet('{path}') WHERE SK_ID_CURR IS NOT NULL").fetchall():
+        vals.setdefault(k, [])
+        if v is not None:
+            vals[k].append(v)
+    assert set(got) == set(vals)
+    for k, vs in vals.items():
+        r = got[k]
+        assert r["payments"] == len(vs)
+        if not vs:
+            assert r["q50"] is None
+            continue
+        s = sorted(vs)
+        n = len(s)
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            ranks = [i + 1 for i, x in enumerate(s) if x == r[name]]
+            assert ranks and min(abs(j - p * n) for j in ranks) <= 0.01 * n + 1, (k, name)
