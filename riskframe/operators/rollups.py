@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.arith import finite_div, finite_or_null, flag, signed_div
+from riskframe.operators.profiling import exact_quantiles
 from riskframe.sources.tables import KEY
 
 STATS = ("median", "mean", "max", "min")
@@ -95,14 +96,53 @@ def installment_feature_aggs(recent_days: float = -365.0) -> list[Column]:
     ]
 
 
-def installment_features(payments: DataFrame, recent_days: float = -365.0) -> DataFrame:
+#: Clients with more payment rows than this get their medians from the distributed
+#: exact-quantile operator instead of one aggregation buffer.
+HOT_CLIENT_ROWS = 2_000_000
+
+_MEDIANS = {
+    "INST_amt_payment_installment_ratio_median": "amt_payment_installment_ratio",
+    "INST_delayed_days_median": "delayed_days",
+    "INST_delayed_days_365_median": "_delayed_days_365",
+}
+
+
+def installment_features(payments: DataFrame, recent_days: float = -365.0,
+                         hot_rows: int | None = HOT_CLIENT_ROWS) -> DataFrame:
     """One row per client: ratio statistics, paid-less and early-payment flags, day-difference
-    statistics overall and for payments made within ``recent_days`` of the application."""
+    statistics overall and for payments made within ``recent_days`` of the application.
+
+    Exact medians normally come from one aggregation buffer per client. Clients
+    holding more than ``hot_rows`` rows (one client may hold a large share of all
+    payments) are split off: their other statistics still use partial aggregation,
+    and their medians come from :func:`exact_quantiles`, which spreads one client's
+    values over many tasks.
+    """
     rows = payment_row_features(
         payments.select(KEY, "AMT_PAYMENT", "AMT_INSTALMENT", "DAYS_INSTALMENT",
                         "DAYS_ENTRY_PAYMENT").where(F.col(KEY).isNotNull()))
-    return rows.groupBy(KEY).agg(*installment_feature_aggs(recent_days)).select(
-        *INSTALLMENT_FEATURE_COLUMNS)
+    aggs = installment_feature_aggs(recent_days)
+    if not hot_rows:
+        return rows.groupBy(KEY).agg(*aggs).select(*INSTALLMENT_FEATURE_COLUMNS)
+    hot = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > hot_rows).select(KEY)
+    if hot.limit(1).count() == 0:
+        return rows.groupBy(KEY).agg(*aggs).select(*INSTALLMENT_FEATURE_COLUMNS)
+    # At most (rows / hot_rows) keys: a bounded broadcast.
+    hot = F.broadcast(hot)
+    cold = rows.join(hot, KEY, "left_anti").groupBy(KEY).agg(*aggs)
+    hot_rows_df = rows.join(hot, KEY, "left_semi").withColumn(
+        "_delayed_days_365",
+        F.when(F.col("DAYS_ENTRY_PAYMENT") >= F.lit(recent_days), F.col("delayed_days")))
+    others = [a for name, a in zip(INSTALLMENT_FEATURE_COLUMNS[1:], aggs) if name not in _MEDIANS]
+    hot_stats = hot_rows_df.groupBy(KEY).agg(*others)
+    for name, source in _MEDIANS.items():
+        long = hot_rows_df.select(KEY, F.col(source).cast("double").alias("_v"))
+        med = exact_quantiles(long, [KEY], "_v", [0.5]).withColumnRenamed("q0", name)
+        hot_stats = hot_stats.join(med, KEY, "left")
+    return cold.select(*INSTALLMENT_FEATURE_COLUMNS).unionByName(
+        hot_stats.select(*INSTALLMENT_FEATURE_COLUMNS))
+
 
 
 # ---------------------------------------------------------- prior applications

@@ -28,6 +28,9 @@ def build_session(app_name: str = "riskframe", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Per-client exact medians use object-hash aggregation; keep up to 16k groups per
+        # task in the hash map before falling back to sorting (Spark's default is 128).
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "16384")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

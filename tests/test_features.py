@@ -164,3 +164,12 @@ def test_approx_delay_quantiles_within_rank_error(spark, sf001):
         for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
             ranks = [i + 1 for i, x in enumerate(s) if x == r[name]]
             assert ranks and min(abs(j - p * n) for j in ranks) <= 0.01 * n + 1, (k, name)
+
+
+def test_hot_client_split_gives_same_features(spark, sf001):
+    from riskframe.sources.tables import read_table
+    payments = read_table(spark, sf001, "instalment_payments")
+    whole = rollups.installment_features(payments, hot_rows=None)
+    split = rollups.installment_features(payments, hot_rows=200)
+    assert whole.count() == split.count()
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
