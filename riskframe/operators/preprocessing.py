@@ -17,7 +17,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +56,11 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]
 
 
 def column_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """Per column: non-null level counts and whether a null was seen."""
+    """Per column: non-null level counts and whether a null was seen.
+
+    Used only for columns whose levels are bounded: binary columns, and columns
+    already reduced to their frequent levels plus 'Rare'.
+    """
     if not columns:
         return {}
     counts = prof.value_counts(prof.melt(df, columns)).collect()
@@ -69,15 +73,40 @@ def column_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     return out
 
 
+def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Number of distinct non-null values per column (one small row per column)."""
+    if not columns:
+        return {}
+    counts = (prof.melt(df, columns).where(F.col("value").isNotNull())
+              .select("column_name", "value").distinct()
+              .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect())
+    found = {r["column_name"]: r["n"] for r in counts}
+    return {c: found.get(c, 0) for c in columns}
+
+
+def frequent_levels(df: DataFrame, columns: Sequence[str], tol: float) -> dict[str, list[str]]:
+    """Levels holding at least ``tol`` of each column's non-null values (at most 1 / tol)."""
+    if not columns:
+        return {}
+    counts = prof.value_counts(prof.melt(df, columns)).where(F.col("value").isNotNull())
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("column_name"))
+    kept = counts.select("column_name", "value", share.alias("_s")).where(
+        F.col("_s") >= F.lit(tol)).collect()
+    out = {c: [] for c in columns}
+    for r in kept:
+        out[r["column_name"]].append(r["value"])
+    return {c: sorted(v) for c, v in out.items()}
+
+
 def feature_roles(df: DataFrame, exclude: Sequence[str] = ()) -> dict[str, list[str]]:
     """Split columns into numeric, binary text (at most 2 levels) and high-cardinality text."""
     types = {f.name: f.dataType for f in df.schema.fields}
     strings = [c for c in df.columns if isinstance(types[c], T.StringType) and c not in exclude]
-    levels = column_levels(df, strings)
+    distinct = distinct_counts(df, strings)
     return {
         "numeric": [c for c in df.columns if prof.is_numeric(types[c]) and c not in exclude],
-        "binary": [c for c in strings if len(levels[c]["levels"]) <= 2],
-        "high_cardinality": [c for c in strings if len(levels[c]["levels"]) > 2],
+        "binary": [c for c in strings if distinct[c] <= 2],
+        "high_cardinality": [c for c in strings if distinct[c] > 2],
     }
 
 
@@ -226,12 +255,7 @@ class RareLevelGrouper(_ColumnsEstimator):
         self._set(**self._input_kwargs)
 
     def _statistics(self, dataset):
-        tol = self.getOrDefault(self.tol)
-        out = {}
-        for c, v in column_levels(dataset, self.getInputCols()).items():
-            total = sum(v["levels"].values())
-            out[c] = sorted(k for k, n in v["levels"].items() if total and n / total >= tol)
-        return out
+        return frequent_levels(dataset, self.getInputCols(), self.getOrDefault(self.tol))
 
     def _model(self, state):
         return RareLevelGrouperModel(inputCols=self.getInputCols(), state=json.dumps(state))
