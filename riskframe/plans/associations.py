@@ -103,7 +103,7 @@ def association_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.orderBy("ordinal_a").select("row_name", *[F.col(c).cast("double") for c in names])
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 
 _APP = SCHEMAS[APPLICATIONS]
 _CAT = [f.name for f in _APP.fields if isinstance(f.dataType, T.StringType)

@@ -64,7 +64,7 @@ def client_feature_table(spark: SparkSession, data_dir: str, with_bureau: bool =
     return out
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 
 INSTALLMENT_FEATURES_SQL = """
 WITH r AS (

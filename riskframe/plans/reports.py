@@ -407,7 +407,7 @@ def age_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.kernel_density(long, [LABEL], "v")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 
 def _sql_union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)

@@ -103,7 +103,7 @@ def model_comparison_metrics(spark: SparkSession, data_dir: str, target_recall:
                     "recall_at_half"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in SQL
 
 LATEST_MODEL_SCORES_SQL = """
 SELECT MODEL_NAME, SK_ID_CURR, SCORE, SCORED_AT FROM (

@@ -1,10 +1,10 @@
 """Headed CSV export and import that lose nothing.
 
 Plain CSV cannot tell a null from an empty string, and Spark's writer trims
-white space by default. Here nulls are written as the token ``\\N``, empty
-strings as ``""``, white space is kept, quotes are doubled, and any text value
-starting with a backslash gets one more backslash, so no real value can read
-back as the null token. Doubles are written in Java's round-trip form and read
+white space by default. Here nulls are written as the token ``\\N`` and empty
+strings as ``\\E``; any text value starting with a backslash gets one more
+backslash, so no real value can read back as either token. White space is
+kept and quotes are doubled. Doubles are written in Java's round-trip form and read
 back bit for bit. Files are read with ``multiLine`` (text may hold line breaks),
 which reads each file in one task; writing many files keeps that parallel.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "\\N"
+EMPTY_TOKEN = "\\E"
 
 _OPTIONS = {
     "header": True,
@@ -36,7 +37,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV files, replacing the folder."""
     text = _strings(df.schema)
     out = df.select(*[
-        F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c))
+        F.when(F.col(c) == F.lit(""), F.lit(EMPTY_TOKEN))
+        .when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c))
         .alias(c) if c in text else F.col(c) for c in df.columns])
     out.write.mode("overwrite").options(**_OPTIONS).csv(path)
 
@@ -46,5 +48,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     raw = spark.read.schema(schema).options(multiLine=True, **_OPTIONS).csv(path)
     text = _strings(schema)
     return raw.select(*[
-        F.when(F.col(c).startswith("\\"), F.call_function("substring", F.col(c), F.lit(2)))
+        F.when(F.col(c) == F.lit(EMPTY_TOKEN), F.lit(""))
+        .when(F.col(c).startswith("\\"), F.call_function("substring", F.col(c), F.lit(2)))
         .otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in raw.columns])
