@@ -7,10 +7,11 @@ matched. The order is then cut into fragments; the overlap of each candidate
 pair is counted in each fragment on its own and summed per pair.
 
 Documents with the same set count as one node. Within a group of near copies
-each member is first compared with the smallest member it meets. Only pairs
-whose groups are still apart after that are compared one by one, so a group of
-thousands of near copies does not turn into all its pairs, and no link that
-joins two groups is lost.
+each member is first compared with a few leaders. Only sets whose groups are
+still apart after that are compared further: pair by pair where few share a
+shingle, otherwise in blocks of a few hundred sets that return one link per
+joined set. So a group of thousands of near copies never turns into rows for
+all its pairs, and no link that joins two groups is lost.
 """
 
 from __future__ import annotations
@@ -27,7 +28,12 @@ from riskframe.llm.components import connected_components
 from riskframe.llm.tables import read_table, written
 
 PERCENT = 80
-FRAGMENTS = 8
+FRAGMENTS = 4
+#: Members of each group of matches that all others are compared with first.
+LEADERS = 5
+#: Sets that share one shingle are compared in blocks of this many once there are more than the limit.
+BLOCK_SETS = 512
+PAIRWISE_LIMIT = 64
 #: Bound of the broadcast list of widespread shingles (8 bytes each). The order of shingles does
 #: not change the result, so a shingle left out of the list costs time only.
 MAX_WIDESPREAD = 1 << 20
@@ -114,6 +120,15 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               hashing.list_column(parts)], names=["set_id", "fragment", "shingles"])
 
 
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, data, offsets in hashing.text_slices(batch.column(0)):
+            sets = [s for s in hashing.shingle_sets(data, offsets) if len(s)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(_set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
+                 hashing.list_column(sets)], names=["set_id", "n_shingles", "shingles"])
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b, n_a, n_b)`` whose similarity reaches the threshold.
 
@@ -137,6 +152,93 @@ def _sizes_allow(low: str, high: str) -> F.Column:
     return ((F.col(low) * 100 >= F.col(high) * PERCENT) & (F.col(high) * 100 >= F.col(low) * PERCENT))
 
 
+def _leader_pairs(met: DataFrame) -> DataFrame:
+    """Pair every set with the first few sets of each shingle it shares."""
+    whole_group = (Window.partitionBy("shingle").orderBy("set_id")
+                   .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    leaders = F.array(*(F.nth_value(F.struct("set_id", "n"), k + 1).over(whole_group) for k in range(LEADERS)))
+    paired = met.withColumn("leaders", leaders).select("set_id", "n", F.explode("leaders").alias("to"))
+    return _ordered_pairs(paired.where("to.set_id < set_id")
+                          .select("set_id", "n", F.col("to.set_id").alias("other"), F.col("to.n").alias("n_other")))
+
+
+def _ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Distinct ``(a, b, n_a, n_b)`` with ``a < b`` whose sizes allow a link."""
+    low, high = F.struct("set_id", "n"), F.struct(F.col("other").alias("set_id"), F.col("n_other").alias("n"))
+    return (pairs.where(_sizes_allow("n", "n_other")).select(F.least(low, high).alias("x"), F.greatest(low, high).alias("y"))
+            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.n").alias("n_a"),
+                    F.col("y.n").alias("n_b")).distinct())
+
+
+def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of shingles whose sets lie in more than one group, with those groups."""
+    by_shingle = Window.partitionBy("shingle")
+    return (met.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id"))
+            .withColumns({"low": F.min("component").over(by_shingle), "high": F.max("component").over(by_shingle),
+                          "family": F.min("set_id").over(by_shingle), "sets": F.count("*").over(by_shingle)})
+            .where("low <> high").drop("low", "high"))
+
+
+def _links_in_block(table: pa.Table) -> pa.Table:
+    """Link every set of a block to the smallest set it reaches inside the block."""
+    ids = table["set_id"].to_numpy()
+    sizes = table["n_shingles"].to_numpy()
+    rows = np.repeat(np.arange(len(ids)), sizes)
+    values, column, counts = np.unique(table["shingles"].combine_chunks().flatten().to_numpy(),
+                                       return_inverse=True, return_counts=True)
+    shared = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    repeated = np.flatnonzero(counts > 1)
+    place = np.full(len(values), -1)
+    place[repeated] = np.arange(len(repeated))
+    column = place[column]
+    for first in range(0, len(repeated), 4096):
+        inside = (column >= first) & (column < first + 4096)
+        has = np.zeros((len(ids), min(4096, len(repeated) - first)), dtype=np.float32)
+        has[rows[inside], column[inside] - first] = 1
+        shared += has @ has.T
+    linked = shared * 100 >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(ids))
+    while True:
+        lower = np.where(linked, label[None, :], len(ids)).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    joined = label != np.arange(len(ids))
+    return pa.table({"a": ids[label[joined]], "b": ids[joined]})
+
+
+def _family_links(apart: DataFrame, documents: DataFrame, names: DataFrame) -> DataFrame:
+    """Links among sets that share a shingle with many others, found in blocks."""
+    members = apart.where(F.col("sets") > PAIRWISE_LIMIT).select("family", "set_id").distinct()
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    placed = (members.join(sizes, "family")
+              .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("family", "set_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    wanted = members.select("set_id").distinct().join(names, "set_id").select("doc_id")
+    sets = (documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+            .select("text").mapInArrow(_whole_sets, "set_id long, n_shingles long, shingles array<long>"))
+    return (placed.join(sets.dropDuplicates(["set_id"]), "set_id").groupBy("family", "i", "j")
+            .applyInArrow(_links_in_block, "a long, b long").distinct())
+
+
+def linked_sets(met: DataFrame, documents: DataFrame, names: DataFrame) -> DataFrame:
+    """Group the sets that share a matching shingle: ``(node, component)`` for those with a link."""
+    tested = written(_leader_pairs(met), "leader-pairs")
+    links = written(_verified(tested, documents, names), "leader-links")
+    apart = written(_still_apart(met, connected_components(links)), "groups-apart")
+    few = apart.where(F.col("sets") <= PAIRWISE_LIMIT)
+    other = few.select("shingle", F.col("set_id").alias("other"), F.col("n").alias("n_other"),
+                       F.col("component").alias("component_other"))
+    rest = few.join(other, "shingle").where((F.col("set_id") < F.col("other"))
+                                            & (F.col("component") != F.col("component_other")))
+    rest = written(_ordered_pairs(rest).join(tested.select("a", "b"), ["a", "b"], "left_anti"), "remaining-pairs")
+    return connected_components(links.unionByName(_verified(rest, documents, names))
+                                .unionByName(_family_links(apart, documents, names)))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """Group documents linked by a shingle similarity of 0.8 or more, directly or in steps.
 
@@ -153,30 +255,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     chosen = full.join(names.select("set_id", "doc_id"), ["set_id", "doc_id"], "left_semi")
     by_shingle = Window.partitionBy("shingle")
     met = written(chosen.select("set_id", F.col("n_shingles").alias("n"), F.explode("firsts").alias("shingle"))
-                  .withColumns({"low": F.min(F.struct("set_id", "n")).over(by_shingle),
-                                "high": F.max("set_id").over(by_shingle)})
-                  .where("low.set_id <> high").drop("high"), "shared-shingles")
-
-    stars = written(met.where(F.col("set_id") != F.col("low.set_id"))
-                    .select(F.col("low.set_id").alias("a"), F.col("set_id").alias("b"), F.col("low.n").alias("n_a"),
-                            F.col("n").alias("n_b")).where(_sizes_allow("n_a", "n_b")).distinct(), "star-pairs")
-    links = written(_verified(stars, documents, names), "star-links")
-    groups = connected_components(links)
-
-    labelled = (met.drop("low").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")))
-    apart = written(labelled.withColumns({"low": F.min("component").over(by_shingle),
-                                          "high": F.max("component").over(by_shingle)})
-                    .where("low <> high").drop("low", "high"), "groups-apart")
-    other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "component")))
-    rest = (apart.join(other, "shingle")
-            .where((F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b"))
-                   & _sizes_allow("n", "n_b"))
-            .select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"), F.col("n").alias("n_a"), "n_b")
-            .distinct().join(stars.select("a", "b"), ["a", "b"], "left_anti"))
-    more = written(_verified(written(rest, "remaining-pairs"), documents, names), "remaining-links")
-    groups = connected_components(links.unionByName(more))
-
+                  .withColumns({"low": F.min("set_id").over(by_shingle), "high": F.max("set_id").over(by_shingle)})
+                  .where("low <> high").drop("low", "high"), "shared-shingles")
+    groups = linked_sets(met, documents, names)
     placed = (described.select("doc_id", "set_id", "n_shingles")
               .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from riskframe.llm import ngram_join
 from riskframe.llm.components import connected_components
 from riskframe.llm.ngram_join import similar_documents
 
@@ -21,14 +24,18 @@ def brute_force(rows):
     return {doc_id: (len(s), group[doc_id]) for doc_id, s in sets}
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("limit", [64, 1])
+def test_groups_equal_brute_force(spark, monkeypatch, limit):
+    monkeypatch.setattr(ngram_join, "PAIRWISE_LIMIT", limit)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(ngram_join, "LEADERS", 2)
     draw = random.Random(5)
     words = [f"W{i}" for i in range(400)]
     passage = " ".join(draw.choices(words, k=60))
     rows = []
     for group in range(25):
         text = draw.choices(words, k=draw.choice([3, 5, 6, 9, 20, 60, 200]))
-        for _ in range(draw.choice([1, 2, 6])):
+        for _ in range(draw.choice([1, 2, 12])):
             copy = list(text)
             for _ in range(draw.choice([0, 1, 2, 5])):
                 copy[draw.randrange(len(copy))] = draw.choice(words)
