@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import hashing
-from riskframe.llm.tables import read_table
+from riskframe.llm.tables import read_table, written
 
 BUCKETS = 1 << 20
 FACTORS = 4
@@ -70,26 +70,36 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame, seed: int = 7) -> FactorizationMachine:
-    """Fit on ``labelled(text, toxic)``; the rows must fit the driver, see ``training_sample``.
+    """Fit on ``labelled(text, toxic)``, see ``training_sample``.
 
-    Without rows every score is 0; with one class only, scores stay near that class.
+    Spark counts in how many texts each word stands; only the telling words of
+    each text reach the driver. Without rows every score is 0; with one class
+    only, scores stay near that class.
     """
-    rows = (labelled.select(F.col("toxic").cast("double"), "text")
-            .mapInArrow(_term_lists, "toxic double, terms array<long>").toArrow())
+    texts = written(labelled.select(F.col("toxic").cast("double"), "text")
+                    .mapInArrow(_term_lists, "toxic double, terms array<long>"), "toxicity-terms")
+    count, toxic = texts.agg(F.count("*"), F.sum("toxic")).first()
+    if not count:
+        return FactorizationMachine(-30.0, np.zeros(0), np.zeros(0), np.zeros((0, FACTORS)))
+    share = (toxic + 0.5) / (count + 1)
+    expected = F.col("texts") * share
+    telling = (texts.select("toxic", F.explode("terms").alias("term"))
+               .groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
+               .where((F.col("texts") >= MIN_DOCUMENTS)
+                      & (F.abs(F.col("toxic") - expected) >= MIN_DEVIATION * F.sqrt(expected * (1 - share)))))
+    terms = np.sort(telling.select("term").toPandas()["term"].to_numpy(dtype=np.int64))
+    size = len(terms)
+
+    def only_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [np.flatnonzero(np.isin(terms, own.values.to_numpy())) for own in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), hashing.list_column(lists)], names=["toxic", "terms"])
+
+    rows = texts.mapInArrow(only_telling, "toxic double, terms array<long>").toArrow()
     labels = rows["toxic"].to_numpy()
-    none = np.zeros(0)
-    if not len(labels):
-        return FactorizationMachine(-30.0, none, none, np.zeros((0, FACTORS)))
     lists = rows["terms"].combine_chunks()
     ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-    terms, column, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
-    toxic = np.bincount(column, np.repeat(labels, np.diff(ends)), len(terms))
-    telling = np.abs(toxic - counts * share) >= MIN_DEVIATION * np.sqrt(counts * share * (1 - share))
-    common = np.flatnonzero((counts >= MIN_DOCUMENTS) & telling)
-    place = np.full(len(terms) + 1, -1)
-    place[common] = np.arange(len(common))
-    column, size = place[column], len(common)
+    column = lists.flatten().to_numpy()
 
     draw = np.random.default_rng(seed)
     parameters = np.zeros((size + 1, 1 + FACTORS))  # the last row holds the bias
@@ -100,7 +110,6 @@ def fit(labelled: DataFrame, seed: int = 7) -> FactorizationMachine:
         for batch in np.array_split(draw.permutation(len(labels)), max(1, len(labels) // 128)):
             at = np.concatenate([column[ends[i]:ends[i + 1]] for i in batch])
             row = np.repeat(np.arange(len(batch)), ends[batch + 1] - ends[batch])
-            row, at = row[at >= 0], at[at >= 0]
             values = parameters[at]
             sums = np.stack([np.bincount(row, v, len(batch)) for v in values.T], axis=1)
             squared = np.stack([np.bincount(row, v**2, len(batch)) for v in values.T[1:]], axis=1)
@@ -116,7 +125,7 @@ def fit(labelled: DataFrame, seed: int = 7) -> FactorizationMachine:
             gradient[seen] += 1e-5 * parameters[seen]
             squares += gradient**2
             parameters -= 0.1 * gradient / np.sqrt(squares)
-    return FactorizationMachine(float(parameters[-1, 0]), terms[common], parameters[:-1, 0], parameters[:-1, 1:])
+    return FactorizationMachine(float(parameters[-1, 0]), terms, parameters[:-1, 0], parameters[:-1, 1:])
 
 
 def training_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
