@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _WHITE = [0x20, *range(0x09, 0x0E)]
@@ -88,7 +88,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = WORDS
     finishes = inside.copy()
     finishes[:-1] &= ~inside[1:] | begins[1:]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[mapped] * power[:len(data)], out=sums[1:])
     hashes = scramble((sums[ends] - sums[starts]) * inverse[starts])

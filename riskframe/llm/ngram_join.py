@@ -34,6 +34,8 @@ LEADERS = 5
 #: Sets that share one shingle are compared in blocks of this many once there are more than the limit.
 BLOCK_SETS = 512
 PAIRWISE_LIMIT = 64
+#: Size of the broadcast bitmap of documents to read again, 8 MB for any number of documents.
+BITMAP_BITS = 1 << 26
 #: Bound of the broadcast list of widespread shingles (8 bytes each). The order of shingles does
 #: not change the result, so a shingle left out of the list costs time only.
 MAX_WIDESPREAD = 1 << 20
@@ -91,8 +93,9 @@ def describe_sets(documents: DataFrame, widespread: np.ndarray) -> DataFrame:
                 sets = hashing.shingle_sets(data, offsets)
                 firsts = []
                 for shingles in sets:
-                    common = _is_in(shingles, known.value)
-                    ordered = np.concatenate([shingles[~common], shingles[common]])
+                    # The number of a shingle in the global order: widespread ones after all others.
+                    common = _is_in(shingles, known.value).astype(np.uint64)
+                    ordered = np.sort(shingles >> np.uint64(2) | common << np.uint64(62))
                     firsts.append(ordered[:len(shingles) - -(-len(shingles) * PERCENT // 100) + 1])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first),
@@ -104,40 +107,68 @@ def describe_sets(documents: DataFrame, widespread: np.ndarray) -> DataFrame:
         describe, "doc_id long, set_id long, n_shingles long, firsts array<long>")
 
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle sets cut where the global order is cut."""
-    cuts = np.array([(k << 64) // FRAGMENTS for k in range(1, FRAGMENTS)], dtype=np.uint64)
-    for batch in batches:
-        for _, _, data, offsets in hashing.text_slices(batch.column(0)):
-            ids, numbers, parts = [], [], []
-            for shingles in hashing.shingle_sets(data, offsets):
-                for number, part in enumerate(np.split(shingles, np.searchsorted(shingles, cuts))):
-                    if len(part):
-                        ids.append(_set_id(shingles))
-                        numbers.append(number)
-                        parts.append(part)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()),
-                                              hashing.list_column(parts)], names=["set_id", "fragment", "shingles"])
-
-
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, data, offsets in hashing.text_slices(batch.column(0)):
-            sets = [s for s in hashing.shingle_sets(data, offsets) if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                 hashing.list_column(sets)], names=["set_id", "n_shingles", "shingles"])
+def _marked_documents(wanted: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size with the bits of all wanted ``doc_id`` set; other ids may share a bit."""
+    bit = F.pmod("doc_id", F.lit(BITMAP_BITS)) + 1
+    rows = (wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    bitmap = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
+    for row in rows:
+        first = (row.bucket - 1) * len(row.bits)
+        bitmap[first:first + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bitmap
+
+
+def _sets_of(wanted: DataFrame, documents: DataFrame, names: DataFrame, fragments: int) -> DataFrame:
+    """Shingles of the wanted sets, cut at fixed places of the order: ``set_id, fragment, size, shingles``.
+
+    Reads the texts again where they lie instead of shuffling them. A few other
+    sets may come along, and copies repeat theirs. Within a fragment 32 bits tell
+    shingles apart: for two texts of 500 words the chance to count one shingle
+    too many is about one in 100,000.
+    """
+    bitmap = documents.sparkSession.sparkContext.broadcast(
+        _marked_documents(wanted.distinct().join(names, "set_id").select("doc_id")))
+    cuts = np.array([(k << 64) // fragments for k in range(1, fragments)], dtype=np.uint64)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column(0).fill_null(0).to_numpy() % BITMAP_BITS
+            marked = bitmap.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
+            for _, _, data, offsets in hashing.text_slices(batch.column(1).filter(pa.array(marked == 1))):
+                ids, numbers, sizes, parts = [], [], [], []
+                for shingles in hashing.shingle_sets(data, offsets):
+                    for number, part in enumerate(np.split(shingles, np.searchsorted(shingles, cuts))):
+                        if len(part):
+                            ids.append(_set_id(shingles))
+                            numbers.append(number)
+                            sizes.append(len(part))
+                            parts.append(part.astype(np.uint32))
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()),
+                                                  pa.array(sizes, pa.int64()), hashing.list_column(parts, np.int32)],
+                                                 names=["set_id", "fragment", "size", "shingles"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        read, "set_id long, fragment long, size long, shingles array<int>")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b, n_a, n_b)`` whose similarity reaches the threshold.
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Drop pairs that differ too much already where the order begins.
 
-    Reads again only documents that stand for a set in some pair.
+    A link allows for one differing shingle per nine in both sets together.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
-        sets.select("set_id", "doc_id"), "set_id").select("doc_id")
-    fragments = (documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-                 .select("text").mapInArrow(_fragments, "set_id long, fragment int, shingles array<long>"))
+    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("firsts").alias("of_a")), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("firsts").alias("of_b")), "b"))
+    known = F.least(F.element_at("of_a", -1), F.element_at("of_b", -1))
+    differing = sum(F.size(F.filter(F.array_except(x, y), lambda shingle: shingle <= F.col("known")))
+                    for x, y in (("of_a", "of_b"), ("of_b", "of_a")))
+    return (both.withColumn("known", known).where(differing * (100 + PERCENT) <= (F.col("n_a") + F.col("n_b"))
+                                                  * (100 - PERCENT)).select(pairs.columns).distinct())
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs ``(a, b, n_a, n_b)`` whose similarity reaches the threshold."""
+    fragments = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), documents, names, FRAGMENTS)
     left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("shingles").alias("of_a"))
     right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("shingles").alias("of_b"))
     overlap = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -183,7 +214,7 @@ def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
 def _links_in_block(table: pa.Table) -> pa.Table:
     """Link every set of a block to the smallest set it reaches inside the block."""
     ids = table["set_id"].to_numpy()
-    sizes = table["n_shingles"].to_numpy()
+    sizes = table["size"].to_numpy()
     rows = np.repeat(np.arange(len(ids)), sizes)
     values, column, counts = np.unique(table["shingles"].combine_chunks().flatten().to_numpy(),
                                        return_inverse=True, return_counts=True)
@@ -217,24 +248,23 @@ def _family_links(apart: DataFrame, documents: DataFrame, names: DataFrame) -> D
               .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("family", "set_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    wanted = members.select("set_id").distinct().join(names, "set_id").select("doc_id")
-    sets = (documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-            .select("text").mapInArrow(_whole_sets, "set_id long, n_shingles long, shingles array<long>"))
-    return (placed.join(sets.dropDuplicates(["set_id"]), "set_id").groupBy("family", "i", "j")
+    sets = _sets_of(members.select("set_id"), documents, names, 1).dropDuplicates(["set_id"])
+    return (placed.join(sets, "set_id").groupBy("family", "i", "j")
             .applyInArrow(_links_in_block, "a long, b long").distinct())
 
 
-def linked_sets(met: DataFrame, documents: DataFrame, names: DataFrame) -> DataFrame:
+def linked_sets(met: DataFrame, documents: DataFrame, names: DataFrame, chosen: DataFrame) -> DataFrame:
     """Group the sets that share a matching shingle: ``(node, component)`` for those with a link."""
     tested = written(_leader_pairs(met), "leader-pairs")
-    links = written(_verified(tested, documents, names), "leader-links")
+    links = written(_verified(written(_plausible(tested, chosen), "plausible-pairs"), documents, names), "leader-links")
     apart = written(_still_apart(met, connected_components(links)), "groups-apart")
     few = apart.where(F.col("sets") <= PAIRWISE_LIMIT)
     other = few.select("shingle", F.col("set_id").alias("other"), F.col("n").alias("n_other"),
                        F.col("component").alias("component_other"))
     rest = few.join(other, "shingle").where((F.col("set_id") < F.col("other"))
                                             & (F.col("component") != F.col("component_other")))
-    rest = written(_ordered_pairs(rest).join(tested.select("a", "b"), ["a", "b"], "left_anti"), "remaining-pairs")
+    rest = _ordered_pairs(rest).join(tested.select("a", "b"), ["a", "b"], "left_anti")
+    rest = written(_plausible(rest, chosen), "remaining-pairs")
     return connected_components(links.unionByName(_verified(rest, documents, names))
                                 .unionByName(_family_links(apart, documents, names)))
 
@@ -250,14 +280,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     described = written(describe_sets(documents, widespread_shingles(documents)), "shingle-sets")
     full = described.where("set_id is not null")
-    names = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     # Copies bring the same shingles: one of them is enough.
-    chosen = full.join(names.select("set_id", "doc_id"), ["set_id", "doc_id"], "left_semi")
+    chosen = written(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+                                                F.first("firsts").alias("firsts")), "distinct-sets")
+    names = chosen.select("set_id", "doc_id")
     by_shingle = Window.partitionBy("shingle")
-    met = written(chosen.select("set_id", F.col("n_shingles").alias("n"), F.explode("firsts").alias("shingle"))
+    met = written(chosen.select("set_id", "n", F.explode("firsts").alias("shingle"))
                   .withColumns({"low": F.min("set_id").over(by_shingle), "high": F.max("set_id").over(by_shingle)})
                   .where("low <> high").drop("low", "high"), "shared-shingles")
-    groups = linked_sets(met, documents, names)
+    groups = linked_sets(met, documents, names, chosen)
     placed = (described.select("doc_id", "set_id", "n_shingles")
               .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
