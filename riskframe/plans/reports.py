@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from riskframe.operators import profiling as prof
 from riskframe.operators.cleaning import age_bin_labels, age_years, right_closed_bin
+from riskframe.session import scratch_dir
 from riskframe.sources.tables import (APPLICATIONS, BUREAU_RECORDS, COLUMN_CATALOG,
                                       CREDIT_TABLES, INSTALMENT_PAYMENTS, KEY, LABEL,
                                       MODEL_SCORES, PRIOR_APPLICATIONS, nan_to_null,
@@ -238,7 +239,9 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill value per column of each credit table: median of numeric columns, most frequent
-    value of text columns (ties to the smallest). Timestamp columns are left out."""
+    value of text columns (ties to the smallest). Timestamp columns are left out.
+
+    The table is written to the shared scratch folder, and the written rows are returned."""
     parts = []
     for t in CREDIT_TABLES:
         df = read_table(spark, data_dir, t)
@@ -257,7 +260,9 @@ def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
                      .select(F.lit(t).alias("table_name"), "column_name",
                              F.when(F.col("numeric"), F.col("q0")).alias("median_value"),
                              F.when(~F.col("numeric"), F.col("_m.v")).alias("mode_value")))
-    return _union(parts)
+    path = scratch_dir(spark, "column-defaults")
+    _union(parts).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +313,7 @@ def catalog_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog problems: undocumented columns, documented columns that do not exist, and
     columns with conflicting entries. Names match after trimming, ignoring case."""
     catalog = read_table(spark, data_dir, COLUMN_CATALOG, clean=False).select(
-        F.col("Table").alias("table_name"), F.trim(F.col("Row")).alias("entry_row"))
+        F.col("Table").alias("table_name"), F.regexp_replace("Row", r"^\s+|\s+$", "").alias("entry_row"))
     actual_rows = []
     for t in CREDIT_TABLES:
         cols = read_table(spark, data_dir, t, clean=False).columns
