@@ -1,16 +1,11 @@
-"""Fast exact encoding with a byte-level BPE vocabulary.
-
-The split pattern of these vocabularies always cuts before a space that has a
-non-space on either side. So a text splits at its spaces into pieces that encode on
-their own, and each frequent piece is encoded once per task.
-"""
+"""Encoding with a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 
+import numpy as np
 import tiktoken
 from pyspark.sql import SparkSession
 
@@ -18,37 +13,26 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Id after the last of the vocabulary, free to mark the end of a text.
 END_OF_TEXT = 50256
 
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONE_SPACE = re.compile(r"\s (?:\s|\Z)")
-_MAX_PIECES = 1 << 18
-
+#: The usual split pattern, written so that matches never backtrack into letters, digits or signs.
+_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-class Encoder(dict):
-    """Piece after a space to its token ids, as little-endian 16-bit numbers."""
 
+class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def _whole(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes() if text else b""
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._whole(" " + piece)
-        if len(piece) <= 40:
-            if len(self) >= _MAX_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def _ids(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, disallowed_special=())
 
     def encode(self, text: str) -> bytes:
-        if _LONE_SPACE.search(text):
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        return self._whole(first) + b"".join(map(self.__getitem__, rest))
+        """Token ids of a whole text, as little-endian 16-bit numbers."""
+        return self._ids(text).astype("<u2").tobytes()
 
     def count(self, text: str) -> int:
-        return len(self.encode(text)) // 2
+        return len(self._ids(text))
+
+    def decode(self, ids: bytes) -> str:
+        return self._encoding.decode(np.frombuffer(ids, dtype="<u2").tolist())
 
 
 class SharedEncoder:

@@ -24,9 +24,10 @@ def encoder(spark):
     return SharedEncoder(spark, os.environ["TOKENIZER_DIR"]).get()
 
 
-def test_cached_pieces_encode_like_the_whole(encoder):
-    for text in texts(200):
-        assert encoder.encode(text) == encoder._whole(text)
+def test_decoding_restores_the_text(encoder):
+    for text in ["", *texts(200)]:
+        ids = encoder.encode(text)
+        assert encoder.decode(ids) == text and encoder.count(text) == len(ids) // 2
 
 
 def test_edits_keep_counts_exact(spark, encoder):
