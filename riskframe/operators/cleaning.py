@@ -164,13 +164,14 @@ def application_derived_features(df: DataFrame, group_organizations: bool = True
     """Clean the application table and add the derived columns, keeping all others.
 
     With ``group_organizations`` the employer text is replaced by
-    ``ORGANIZATION_TYPE_Grouped``.
+    ``ORGANIZATION_TYPE_Grouped``. Each distinct spelling is scored once and joined back.
     """
     df = clean_application(df)
     if group_organizations and "ORGANIZATION_TYPE" in df.columns:
-        df = df.withColumn("ORGANIZATION_TYPE_Grouped",
-                           organization_group(F.col("ORGANIZATION_TYPE"), threshold)
-                           ).drop("ORGANIZATION_TYPE")
+        groups = organization_type_grouping(df, threshold=threshold).withColumnRenamed(
+            "ORGANIZATION_TYPE", "_employer")
+        df = df.join(groups, F.col("ORGANIZATION_TYPE").eqNullSafe(F.col("_employer")), "left"
+                     ).drop("ORGANIZATION_TYPE", "_employer")
     derived = {**external_score_features(), **money_ratio_features()}
     birth = F.col("DAYS_BIRTH").cast("double")
     employed = F.col("DAYS_EMPLOYED").cast("double")

@@ -51,3 +51,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         F.when(F.col(c) == F.lit(EMPTY_TOKEN), F.lit(""))
         .when(F.col(c).startswith("\\"), F.call_function("substring", F.col(c), F.lit(2)))
         .otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in raw.columns])
+
+
+def read_plain_csv(spark: SparkSession, path: str, schema: T.StructType | str,
+                   encoding: str = "UTF-8", multi_line: bool = False) -> DataFrame:
+    """Read ordinary headed CSV files, as other tools export them, with a declared schema.
+
+    Text is taken as it stands: backslashes and white space are kept and doubled
+    quotes read as one. An empty field is null, quoted or not. Large files are split
+    over tasks unless ``multi_line`` is set, which fields with line breaks need.
+    """
+    return spark.read.schema(schema).options(
+        header=True, encoding=encoding, multiLine=multi_line, quote='"', escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +174,12 @@ def test_hot_client_split_gives_same_features(spark, sf001):
     split = rollups.installment_features(payments, hot_rows=200)
     assert whole.count() == split.count()
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+
+
+def test_grouped_employers_equal_scoring_every_row(spark, sf001):
+    apps = spark.read.parquet(os.path.join(sf001, "applications.parquet"))
+    apps = apps.unionByName(apps.limit(3).withColumn("ORGANIZATION_TYPE", F.lit(None).cast("string")))
+    got = cleaning.application_derived_features(apps).select("SK_ID_CURR", "ORGANIZATION_TYPE_Grouped")
+    expected = cleaning.clean_application(apps).select(
+        "SK_ID_CURR", cleaning.organization_group(F.col("ORGANIZATION_TYPE")).alias("ORGANIZATION_TYPE_Grouped"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from riskframe.sources import ingest
-from riskframe.sources.csv import read_csv, write_csv
+from riskframe.sources.csv import read_csv, read_plain_csv, write_csv
 from riskframe.sources.tables import APPLICATIONS_SCHEMA, conform
 
 
@@ -46,3 +46,17 @@ def test_ingest_quarantines_bad_rows(spark, sf001):
     assert r["rows_written"] + r["rows_quarantined"] == r["rows_read"]
     again = ingest.ingest_tables(spark, src, out, tables=("applications",)).collect()
     assert again[0]["rows_written"] == r["rows_written"]
+
+
+def test_plain_csv_keeps_text_as_it_stands(spark, tmp_path):
+    # Made up for the test: what other tools may put into text fields.
+    lines = ["id,name,amount", "1,\\N and \\more,1.5", '2,"Société ""Été"", Paris",', "3,,2", '4,"", 3.0',
+             "5,  spaced ,4"]
+    path = tmp_path / "export.csv"
+    path.write_bytes("\n".join(lines).encode("latin-1"))
+    got = read_plain_csv(spark, str(path), "id int, name string, amount double", "ISO-8859-1").orderBy("id").collect()
+    assert [r["name"] for r in got] == ["\\N and \\more", 'Société "Été", Paris', None, None, "  spaced "]
+    assert [r["amount"] for r in got] == [1.5, None, 2.0, 3.0, 4.0]
+    path.write_text('id,name\n1,"two\nlines"\n2,b\n')
+    got = read_plain_csv(spark, str(path), "id int, name string", multi_line=True).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(1, "two\nlines"), (2, "b")]
