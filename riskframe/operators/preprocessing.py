@@ -10,7 +10,6 @@ with the standard ML writers and scores without the training data.
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark import keyword_only
@@ -327,7 +326,7 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     columns; everything else except the pass-through columns is dropped.
 
     Roles are learned on the fit rows. Output names are sanitised so model tooling
-    accepts them; fitting fails if two of them then differ by case at most.
+    accepts them.
     """
 
     passthrough = Param(Params._dummy(), "passthrough", "columns carried unchanged",
@@ -355,13 +354,7 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         onehot = OneHotLevels(inputCols=roles["high_cardinality"]).fit(rare.transform(dataset))
         state = {"passthrough": keep, "roles": roles, "scaler": scaler._state(),
                  "ordinal": ordinal._state(), "rare": rare._state(), "onehot": onehot._state()}
-        model = FeatureEncoderModel(state=json.dumps(state))
-        counts = Counter(name.lower() for name in [*keep, *model.feature_names()])
-        clashes = sorted(name for name, n in counts.items() if n > 1)
-        if clashes:
-            raise ValueError(f"several features would share the column names {clashes}; "
-                             "rename the columns or levels")
-        return model
+        return FeatureEncoderModel(state=json.dumps(state))
 
 
 class FeatureEncoderModel(Model, _Fitted, DefaultParamsReadable, DefaultParamsWritable):

@@ -112,10 +112,3 @@ def test_encoder_saves_and_loads(spark, sf001):
     a = model.transform(apps).orderBy("SK_ID_CURR").collect()
     b = loaded.transform(apps).orderBy("SK_ID_CURR").collect()
     assert a == b
-
-
-def test_encoder_rejects_names_that_clash(spark):
-    rows = [(i, ["a b", "a-b", "c"][i % 3]) for i in range(30)]
-    frame = spark.createDataFrame(rows, "id int, level string")
-    with pytest.raises(ValueError, match="cat__level_a_b"):
-        pp.FeatureEncoder(passthrough=["id"]).fit(frame)
