@@ -320,6 +320,21 @@ class OneHotLevelsModel(_ColumnsModel):
 
 # ------------------------------------------------------------------ combined encoder
 
+def _column_names(features: Sequence[str]) -> list[str]:
+    """Sanitised names; one that equals an earlier one, ignoring case, gets a number."""
+    taken: set[str] = set()
+    names = []
+    for feature in features:
+        name = base = sanitize_name(feature)
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{base}_{number}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Scale numeric columns, code binary text columns and one-hot encode rare-grouped
     high-cardinality columns into one numeric table of ``num__``, ``bin__`` and ``cat__``
@@ -380,7 +395,7 @@ class FeatureEncoderModel(Model, _Fitted, DefaultParamsReadable, DefaultParamsWr
                 + onehot.indicator_names())
 
     def feature_names(self) -> list[str]:
-        return [sanitize_name(n) for n in self.raw_feature_names()]
+        return _column_names(self.raw_feature_names())
 
     def _transform(self, dataset):
         st, scaler, ordinal, rare, onehot = self._parts()
@@ -389,4 +404,4 @@ class FeatureEncoderModel(Model, _Fitted, DefaultParamsReadable, DefaultParamsWr
                                  *[e.alias(c) for c, e in rare.expressions().items()])
         exprs = {**scaler.expressions(), **ordinal.expressions(), **onehot.expressions()}
         return grouped.select(*[F.col(c) for c in st["passthrough"]],
-                              *[e.alias(sanitize_name(n)) for n, e in exprs.items()])
+                              *[e.alias(n) for n, e in zip(_column_names(list(exprs)), exprs.values())])

@@ -112,3 +112,12 @@ def test_encoder_saves_and_loads(spark, sf001):
     a = model.transform(apps).orderBy("SK_ID_CURR").collect()
     b = loaded.transform(apps).orderBy("SK_ID_CURR").collect()
     assert a == b
+
+
+def test_encoder_numbers_names_that_clash(spark):
+    frame = spark.createDataFrame([(i, ["a b", "A-b", "c"][i % 3]) for i in range(30)], "id int, level string")
+    model = pp.FeatureEncoder(passthrough=["id"]).fit(frame)
+    out = model.transform(frame)
+    names = model.feature_names()
+    assert out.columns == ["id", *names] and len({n.lower() for n in names}) == len(names) == 3
+    assert all(sum(row[n] for n in names) == 1 for row in out.collect())
