@@ -1,7 +1,8 @@
 """Finding passages of an evaluation benchmark inside documents.
 
 Every window of a document that is as long as a benchmark item gets a SimHash
-fingerprint. A multi-index over four blocks of 16 bits finds all items whose
+fingerprint. A document shorter than an item is one window itself, so that items
+cut short are found too. A multi-index over four blocks of 16 bits finds all items whose
 fingerprint lies within the radius: if two fingerprints differ in at most
 ``RADIUS`` bits, some block differs in at most a quarter of that. Candidates are
 then compared exactly, by the weighted Jaccard similarity of their five-word
@@ -24,11 +25,13 @@ from riskframe.llm.tables import read_table
 
 SIMILARITY = 0.8
 #: Fingerprints of windows at the similarity threshold differ in ten bits on average and in more
-#: than this many about once in a thousand. An exact passage has the item's own fingerprint.
+#: than this many about once in a thousand (once in a hundred for whole documents of eight words).
+#: An exact passage has the item's own fingerprint.
 RADIUS = 19
 BLOCKS, BLOCK_BITS = 4, 16
 #: Benchmark items are broadcast in groups of this many, however many there are.
 ITEMS_PER_INDEX = 2000
+WINDOWS_AT_ONCE = 4096
 
 LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: int, words: int>>"
 
@@ -77,39 +80,48 @@ class BenchmarkIndex:
     def _block(prints: np.ndarray, block: int) -> np.ndarray:
         return ((prints >> np.uint64(block * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
 
-    def _near(self, found: np.uint64, length: int) -> np.ndarray:
-        """Items of this length whose fingerprint lies within the radius."""
-        lists = []
+    def _near(self, found: np.ndarray, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(place in found, item)`` of all items of these lengths within the radius of a fingerprint."""
+        pairs = []
         for block in range(BLOCKS):
-            value = int(self._block(np.array([found]), block)[0])
-            lists.append(self.items[block][self.first[block][value]:self.first[block][value + 1]])
-        items = np.unique(np.concatenate(lists))
-        items = items[self.lengths[items] == length]
-        return items[np.bitwise_count(self.prints[items] ^ found) <= RADIUS]
-
-    def leaks(self, shingles: np.ndarray) -> list[dict]:
+            values = self._block(found, block)
+            firsts = self.first[block][values]
+            sizes = self.first[block][values + 1] - firsts
+            places = np.repeat(np.arange(len(found)), sizes)
+            items = self.items[block][np.arange(len(places)) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)]
+            near = ((self.lengths[items] >= shortest) & (self.lengths[items] <= longest)
+                    & (np.bitwise_count(self.prints[items] ^ found[places]) <= RADIUS))
+            pairs.append(places[near] * len(self.ids) + items[near])
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.ids))
+
+    def leaks(self, shingles: np.ndarray, hits: np.ndarray) -> list[dict]:
         """The best window for every item found in one document.
 
+        ``hits`` counts the shingles known from the benchmark before each place.
         A window needs most of its shingles from the benchmark to reach the
         threshold, so only such windows get a fingerprint.
         """
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        hits = np.concatenate([[0], np.cumsum(self.known[at] == shingles)])
-        best: dict[int, tuple[float, int]] = {}
-        for length in np.unique(self.lengths[self.lengths <= len(shingles)]):
+        best: dict[int, tuple[float, int, int]] = {}
+
+        def compare(starts: np.ndarray, length: int, longest: int) -> None:
+            found = fingerprints(shingles[starts[0]:starts[-1] + length], starts - starts[0], length)
+            for place, item in zip(*self._near(found, length, longest)):
+                start = starts[place]
+                similarity = weighted_similarity(shingles[start:start + length], self.bags[item])
+                if similarity >= SIMILARITY and similarity > best.get(item, (0,))[0]:
+                    best[item] = (similarity, int(start), int(length))
+
+        # Longer items can only match the whole document, and only up to this length.
+        longest = int(len(shingles) / SIMILARITY)
+        if hits[-1] >= SIMILARITY * len(shingles):
+            compare(np.array([0]), len(shingles), longest)
+        for length in np.unique(self.lengths[(self.lengths < len(shingles)) & (self.lengths * SIMILARITY <= hits[-1])]):
             starts = np.flatnonzero(hits[length:] - hits[:-length] >= SIMILARITY * length)
-            if not len(starts):
-                continue
-            low = starts[0]
-            prints = fingerprints(shingles[low:starts[-1] + length], starts - low, length)
-            for start, found in zip(starts, prints):
-                for item in self._near(found, length):
-                    similarity = weighted_similarity(shingles[start:start + length], self.bags[item])
-                    if similarity >= SIMILARITY and similarity > best.get(item, (0, 0))[0]:
-                        best[item] = (similarity, int(start))
+            for first in range(0, len(starts), WINDOWS_AT_ONCE):
+                compare(starts[first:first + WINDOWS_AT_ONCE], length, length)
         return [{"item_id": self.ids[item], "similarity": similarity, "first_word": start,
-                 "words": int(self.lengths[item]) + hashing.SHINGLE_WORDS - 1}
-                for item, (similarity, start) in sorted(best.items())]
+                 "words": length + hashing.SHINGLE_WORDS - 1}
+                for item, (similarity, start, length) in sorted(best.items())]
 
 
 def _found(index: BenchmarkIndex, data: np.ndarray, offsets: np.ndarray) -> Iterator[list[dict]]:
@@ -120,7 +132,7 @@ def _found(index: BenchmarkIndex, data: np.ndarray, offsets: np.ndarray) -> Iter
     hit = np.concatenate([[0], np.cumsum(index.known[at] == shingles)])
     for low, high in zip(bounds[:-1], bounds[1:]):
         last = max(low, high - hashing.SHINGLE_WORDS + 1)
-        yield index.leaks(shingles[low:last]) if last > low and hit[last] > hit[low] else []
+        yield index.leaks(shingles[low:last], hit[low:last + 1] - hit[low]) if last > low and hit[last] > hit[low] else []
 
 
 def leaks(text: Column, benchmark: DataFrame) -> Column:

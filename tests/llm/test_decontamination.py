@@ -31,3 +31,13 @@ def test_planted_passages_are_found(spark):
              for r in frame.select("doc_id", leaks(F.col("text"), benchmark).alias("leaks")).collect() if r.leaks}
     assert {k: {item for item, _ in v} for k, v in found.items()} == {k: {v[0]} for k, v in planted.items()}
     assert frame.select(F.size(leaks(F.col("text"), benchmark.limit(0)))).distinct().first()[0] == 0
+
+
+def test_document_that_is_an_item_cut_short(spark):
+    item = [f"v{i}" for i in range(50)]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "other words " * 30)], "item_id long, text string")
+    cuts = {"end": item[:-3], "start": item[3:], "both": item[2:-2], "too short": item[:35]}
+    frame = spark.createDataFrame([(name, " ".join(words)) for name, words in cuts.items()], "name string, text string")
+    found = {r.name: [(x.item_id, round(x.similarity, 3), x.first_word, x.words) for x in r.leaks]
+             for r in frame.select("name", leaks(F.col("text"), benchmark).alias("leaks")).collect()}
+    assert found == {"end": [(1, 0.935, 0, 47)], "start": [(1, 0.935, 0, 47)], "both": [(1, 0.913, 0, 46)], "too short": []}
