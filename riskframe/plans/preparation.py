@@ -14,6 +14,9 @@ from riskframe.functions.text import sanitize_name_col
 from riskframe.operators import preprocessing as pp
 from riskframe.operators import splitting
 from riskframe.operators.profiling import numeric_columns, string_columns
+from riskframe.operators.training import finite_doubles
+from riskframe.plans.features import client_feature_table
+from riskframe.session import ensure_checkpoint_dir
 from riskframe.sources.tables import APPLICATIONS, KEY, LABEL, read_table
 
 
@@ -128,10 +131,13 @@ def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All applications encoded by the combined encoder fitted on labelled rows."""
-    apps = _apps(spark, data_dir)
-    model = pp.FeatureEncoder(passthrough=[KEY, LABEL]).fit(_labelled(apps))
-    return model.transform(apps)
+    """All applications with their prior-application, instalment and bureau features, encoded by
+    the combined encoder fitted on labelled rows."""
+    # Fitting reads the features several times; a checkpoint computes the roll-ups once.
+    ensure_checkpoint_dir(spark)
+    clients = finite_doubles(client_feature_table(spark, data_dir)).checkpoint(eager=True)
+    model = pp.FeatureEncoder(passthrough=[KEY, LABEL]).fit(_labelled(clients))
+    return model.transform(clients)
 
 
 # ------------------------------------------------------------------ the same results in SQL

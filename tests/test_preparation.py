@@ -11,6 +11,8 @@ from pyspark.ml import PipelineModel
 
 from riskframe.operators import preprocessing as pp
 from riskframe.operators import splitting
+from riskframe.operators.profiling import numeric_columns
+from riskframe.plans import features
 from riskframe.plans import preparation as q
 from tests.oracle import assert_same, duck
 
@@ -114,6 +116,15 @@ def test_encoder_saves_and_loads(spark, sf001):
     assert a == b
 
 
+def test_encoded_table_has_features_of_all_histories(spark, sf0001):
+    out = q.preprocess_encode(spark, sf0001)
+    for rolled_up in (features.previous_application_features, features.installment_features, features.bureau_features):
+        names = numeric_columns(rolled_up(spark, sf0001), exclude=("SK_ID_CURR",))
+        assert names and {f"num__{c}" for c in names} <= set(out.columns)
+    assert "num__AMT_CREDIT" in out.columns
+    assert out.count() == spark.read.parquet(os.path.join(sf0001, "applications.parquet")).count()
+
+
 def test_encoder_numbers_names_that_clash(spark):
     frame = spark.createDataFrame([(i, ["a b", "A-b", "c"][i % 3]) for i in range(30)], "id int, level string")
     model = pp.FeatureEncoder(passthrough=["id"]).fit(frame)
