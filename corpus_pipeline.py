@@ -21,9 +21,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    others = ngram_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids may be missing or repeated, so id and text together tell documents apart.
+    """
+    keyed = docs.withColumn("document_key", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.similar_documents(keyed.select(F.col("document_key").alias("doc_id"), "text"))
+    members = (groups.select(F.col("doc_id").alias("document_key"), "component_id")
+               .join(keyed.select("document_key", "doc_id").distinct(), "document_key"))
+    kept = (members.groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document_key")).alias("first"),
+                 F.min("document_key").alias("low"), F.max("document_key").alias("high"))
+            .where("low <> high").select("component_id", F.col("first.document_key").alias("kept")))
+    others = members.join(kept, "component_id").where("document_key <> kept").select("document_key")
+    return keyed.join(others, "document_key", "left_anti").dropDuplicates(["document_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,8 +108,8 @@ def describe_sets(documents: DataFrame, widespread: np.ndarray) -> DataFrame:
 
 
 def _marked_documents(wanted: DataFrame) -> np.ndarray:
-    """Bitmap of fixed size with the bits of all wanted ``doc_id`` set; other ids may share a bit."""
-    bit = F.pmod("doc_id", F.lit(BITMAP_BITS)) + 1
+    """Bitmap of fixed size with the bits of all wanted ``doc_id`` set, a null one as 0; other ids may share a bit."""
+    bit = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(BITMAP_BITS)) + 1
     rows = (wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
     bitmap = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)

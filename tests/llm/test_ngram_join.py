@@ -52,6 +52,13 @@ def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_near_copies_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(None, text), (None, text + " end"), (4, text + " other")]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [4, 4, 4]
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
