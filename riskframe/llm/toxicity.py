@@ -25,6 +25,9 @@ TRAINING_DOCUMENTS = 20_000
 #: weight, and only from this many documents on; the rest would add noise to long texts.
 MIN_DEVIATION = 5.0
 MIN_DOCUMENTS = 4
+#: Words also carry weight if texts with both words of a pair are toxic more or less often than the
+#: words' own shares suggest, with a chance below exp(-25), less than one in all pairs of the sample.
+PAIR_EVIDENCE = 25.0
 EPOCHS = 12
 #: A missed toxic text costs this many times a false alarm, as most texts are clean.
 TOXIC_WEIGHT = 3.0
@@ -69,11 +72,72 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["toxic", "terms"])
 
 
+def _texts_in_terms(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels, first places and, text by text, the positions in ``terms`` of the words of all texts."""
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = []
+            for own in batch.column(1):
+                own = own.values.to_numpy()
+                at = np.searchsorted(terms, own)
+                lists.append(at[np.append(terms, -1)[at] == own])
+            yield pa.RecordBatch.from_arrays([batch.column(0), hashing.list_column(lists)], names=["toxic", "terms"])
+
+    rows = texts.mapInArrow(known, "toxic double, terms array<long>").toArrow()
+    lists = rows["terms"].combine_chunks()
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    return rows["toxic"].to_numpy(), ends, lists.flatten().to_numpy()
+
+
+def _telling_pairs(texts: DataFrame, counts: DataFrame, share: float) -> np.ndarray:
+    """Words of pairs whose texts are toxic more or less often than both words' shares suggest."""
+    least = PAIR_EVIDENCE / -np.log(min(share, 1 - share))  # fewer texts can't be evidence enough
+    frequent = counts.where(F.col("texts") >= float(least)).toPandas().sort_values("term")
+    terms = frequent["term"].to_numpy(dtype=np.int64)
+    if not len(terms):
+        return terms
+    odds = np.log((frequent["toxic"].to_numpy() + 0.5) / (frequent["texts"] - frequent["toxic"] + 0.5).to_numpy())
+    labels, ends, column = _texts_in_terms(texts, terms)
+    column = column.astype(np.int32)
+    places = np.argsort(column, kind="stable").astype(np.int32)
+    firsts = np.concatenate([[0], np.cumsum(np.bincount(column, minlength=len(terms)))])
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast((labels > 0, ends, column, places, firsts, odds))
+    base = np.log(share / (1 - share))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, ends, column, places, firsts, odds = shared.value
+
+        def later_words(at: np.ndarray, row: np.ndarray) -> np.ndarray:
+            sizes = ends[row + 1] - at - 1
+            after = np.arange(sizes.sum()) + np.repeat(at + 1 - np.cumsum(sizes) + sizes, sizes)
+            return np.bincount(column[after], minlength=len(odds))
+
+        for batch in batches:
+            found = [np.zeros(0, dtype=np.int64)]
+            for term in batch.column(0).to_numpy():
+                at = places[firsts[term]:firsts[term + 1]]
+                row = np.searchsorted(ends, at, side="right") - 1
+                harmful = later_words(at[toxic[row]], row[toxic[row]])
+                both = harmful + later_words(at[~toxic[row]], row[~toxic[row]])
+                others = np.flatnonzero(both >= least)
+                expected = 1 / (1 + np.exp(base - odds[term] - odds[others]))
+                seen = harmful[others] / both[others]
+                evidence = both[others] * (seen * np.log(np.maximum(seen, 1e-12) / expected)
+                                           + (1 - seen) * np.log(np.maximum(1 - seen, 1e-12) / (1 - expected)))
+                others = others[evidence >= PAIR_EVIDENCE]
+                found += [others, np.full(min(1, len(others)), term)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], names=["place"])
+
+    found = spark.range(0, len(terms), 1, 64).mapInArrow(search, "place long").distinct().toPandas()
+    return terms[found["place"].to_numpy(dtype=np.int64)]
+
+
 def fit(labelled: DataFrame, seed: int = 7) -> FactorizationMachine:
     """Fit on ``labelled(text, toxic)``, see ``training_sample``.
 
-    Spark counts in how many texts each word stands; only the telling words of
-    each text reach the driver. Without rows every score is 0; with one class
+    Spark counts in how many texts each word and each pair of words stands; only the telling words of
+    each text are fitted. Without rows every score is 0; with one class
     only, scores stay near that class.
     """
     texts = written(labelled.select(F.col("toxic").cast("double"), "text")
@@ -83,24 +147,15 @@ def fit(labelled: DataFrame, seed: int = 7) -> FactorizationMachine:
         return FactorizationMachine(-30.0, np.zeros(0), np.zeros(0), np.zeros((0, FACTORS)))
     share = (toxic + 0.5) / (count + 1)
     expected = F.col("texts") * share
-    telling = (texts.select("toxic", F.explode("terms").alias("term"))
-               .groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-               .where((F.col("texts") >= MIN_DOCUMENTS)
-                      & (F.abs(F.col("toxic") - expected) >= MIN_DEVIATION * F.sqrt(expected * (1 - share)))))
-    terms = np.sort(telling.select("term").toPandas()["term"].to_numpy(dtype=np.int64))
+    counts = written(texts.select("toxic", F.explode("terms").alias("term"))
+                     .groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
+                     .where(F.col("texts") >= MIN_DOCUMENTS), "toxicity-counts")
+    telling = counts.where(F.abs(F.col("toxic") - expected) >= MIN_DEVIATION * F.sqrt(expected * (1 - share)))
+    terms = np.union1d(telling.select("term").toPandas()["term"].to_numpy(dtype=np.int64),
+                       _telling_pairs(texts, counts, share))
     size = len(terms)
 
-    def only_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = [np.flatnonzero(np.isin(terms, own.values.to_numpy())) for own in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), hashing.list_column(lists)], names=["toxic", "terms"])
-
-    rows = texts.mapInArrow(only_telling, "toxic double, terms array<long>").toArrow()
-    labels = rows["toxic"].to_numpy()
-    lists = rows["terms"].combine_chunks()
-    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-    column = lists.flatten().to_numpy()
-
+    labels, ends, column = _texts_in_terms(texts, terms)
     draw = np.random.default_rng(seed)
     parameters = np.zeros((size + 1, 1 + FACTORS))  # the last row holds the bias
     parameters[:-1, 1:] = draw.normal(0, 0.01, (size, FACTORS))

@@ -27,6 +27,19 @@ def test_held_out_toxic_texts_are_found(spark):
     assert scored.where((F.col("p") >= 0.5) != (F.col("toxic") == 1)).count() == 0
 
 
+def test_words_toxic_only_together_are_learned(spark):
+    draw = random.Random(8)
+    # Invented words: "grolp" is an insult, "zarn" and "vims" are harmful only in one text.
+    kinds = [("grolp", 1)] * 350 + [("zarn vims", 1)] * 40 + [("zarn", 0)] * 180 + [("vims", 0)] * 180 + [("", 0)] * 1250
+    rows = [(" ".join(draw.choices([f"w{a}{b}" for a in "abcdefgh" for b in "abcdefgh"], k=20)) + " " + words, toxic)
+            for words, toxic in kinds]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    asked = spark.createDataFrame([("zarn wab vims", 1), ("zarn wab", 0), ("wab vims", 0), ("grolp", 1), ("wab", 0)],
+                                  "text string, toxic int")
+    found = asked.select("toxic", toxicity.score(model, F.col("text"), spark).alias("p")).collect()
+    assert [int(r.p >= 0.5) for r in found] == [r.toxic for r in found]
+
+
 def test_no_labels_scores_nothing(spark):
     model = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
     assert spark.range(1).select(toxicity.score(model, F.lit("any"), spark)).first()[0] < 0.01
