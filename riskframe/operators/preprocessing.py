@@ -397,6 +397,12 @@ class FeatureEncoderModel(Model, _Fitted, DefaultParamsReadable, DefaultParamsWr
     def feature_names(self) -> list[str]:
         return _column_names(self.raw_feature_names())
 
+    def feature_sources(self) -> dict[str, str]:
+        """The column that each encoded feature is made from."""
+        st = self._state()
+        columns = [*st["scaler"], *st["ordinal"], *(c for c, levels in st["onehot"].items() for _ in levels)]
+        return dict(zip(self.feature_names(), columns))
+
     def _transform(self, dataset):
         st, scaler, ordinal, rare, onehot = self._parts()
         grouped = dataset.select(*[F.col(c) for c in dataset.columns

@@ -1,34 +1,72 @@
 """Roll the one-to-many history tables up to one row per applicant.
 
-Each roll-up is a single ``groupBy(SK_ID_CURR).agg(...)``: one exchange per
-history table, with partial aggregation before the shuffle. Exact medians use
-``percentile`` (linear interpolation, even counts average the middle pair).
+Counts, means and extremes come from one ``groupBy(SK_ID_CURR).agg(...)`` per history
+table, with partial aggregation before the shuffle. Exact medians are found from
+counted values, so that a client with very many rows is spread over tasks as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.arith import finite_div, finite_or_null, flag, signed_div
-from riskframe.operators.profiling import exact_quantiles
 from riskframe.sources.tables import KEY
 
 STATS = ("median", "mean", "max", "min")
 
 
-def four_stats(c: Column, prefix: str) -> list[Column]:
-    """Median, mean, max and min of a column, nulls skipped, named ``<prefix>_<stat>``."""
-    c = c.cast("double")
-    return [
-        F.median(c).alias(f"{prefix}_median"),
-        F.avg(c).alias(f"{prefix}_mean"),
-        F.max(c).alias(f"{prefix}_max"),
-        F.min(c).alias(f"{prefix}_min"),
-    ]
+def _rank_bucket(value: Column) -> Column:
+    """A whole number that never falls as the value rises: about 64 per factor of e, NaN last."""
+    return F.when(F.isnan(value), F.lit(2**62)).otherwise(F.floor(F.signum(value) * F.log1p(F.abs(value) * 1000) * 64))
+
+
+def client_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact median of each column per client, nulls skipped; even counts average the middle pair.
+
+    Equal values are counted first. Running counts over coarse buckets of the value then
+    tell which one or two hold the middle, and only the values in these are put in order.
+    No task holds all values of a client, however many rows the client has.
+    """
+    cells = rows.select(KEY, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("_c", "_v"))
+    counts = (cells.where(F.col("_v").isNotNull()).groupBy(KEY, "_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_b", _rank_bucket(F.col("_v"))))
+    whole = Window.partitionBy(KEY, "_c")
+    low, high = F.floor((F.col("_total") - 1) / 2), F.floor(F.col("_total") / 2)
+    middle = (counts.groupBy(KEY, "_c", "_b").agg(F.sum("_n").alias("_rows"))
+              .withColumns({"_total": F.sum("_rows").over(whole),
+                            "_before": F.sum("_rows").over(whole.orderBy("_b")) - F.col("_rows")})
+              .where((F.col("_before") <= high) & (F.col("_before") + F.col("_rows") > low)).drop("_rows"))
+    end = F.col("_before") + F.sum("_n").over(Window.partitionBy(KEY, "_c", "_b").orderBy("_v"))
+    placed = counts.join(middle, [KEY, "_c", "_b"]).withColumn("_end", end)
+
+    def at(place: Column) -> Column:
+        return (F.col("_end") > place) & (F.col("_end") - F.col("_n") <= place)
+
+    below, above = F.max(F.when(at(low), F.col("_v"))), F.max(F.when(at(high), F.col("_v")))
+    medians = placed.groupBy(KEY, "_c").agg(F.when(below == above, below).otherwise(0.5 * below + 0.5 * above).alias("_m"))
+    return medians.groupBy(KEY).agg(*[F.max(F.when(F.col("_c") == i, F.col("_m"))).alias(c) for i, c in enumerate(columns)])
+
+
+def with_client_stats(rows: DataFrame, measures: Sequence[tuple[str, str]], others: Sequence[Column] = ()) -> DataFrame:
+    """One row per client: ``others``, and median, mean, max and min of each measure.
+
+    ``measures`` are pairs of output prefix and column; a column behind several
+    prefixes is summarised once.
+    """
+    columns = list(dict.fromkeys(column for _, column in measures))
+    place = {column: i for i, column in enumerate(columns)}
+    sums = rows.groupBy(KEY).agg(*others, *[f(F.col(c).cast("double")).alias(f"_{name}{i}") for i, c in enumerate(columns)
+                                            for name, f in (("mean", F.avg), ("max", F.max), ("min", F.min))])
+    if not columns:
+        return sums
+    medians = client_medians(rows, columns).select(KEY, *[F.col(c).alias(f"_median{i}") for i, c in enumerate(columns)])
+    return sums.join(medians, KEY, "left").select(
+        *[c for c in sums.columns if not c.startswith("_")],
+        *[F.col(f"_{stat}{place[column]}").alias(f"{prefix}_{stat}") for prefix, column in measures for stat in STATS])
 
 
 def mode_flag(flag_col: Column) -> Column:
@@ -82,67 +120,18 @@ INSTALLMENT_FEATURE_COLUMNS = [
 ]
 
 
-def installment_feature_aggs(recent_days: float = -365.0) -> list[Column]:
-    """The per-client instalment aggregates over rows carrying :func:`payment_row_features`."""
-    recent = F.when(F.col("DAYS_ENTRY_PAYMENT") >= F.lit(recent_days), F.col("delayed_days"))
-    return [
-        *four_stats(F.col("amt_payment_installment_ratio"), "INST_amt_payment_installment_ratio"),
-        mode_flag(F.col("paid_less_flag")).alias("INST_paid_less_flag_mode"),
-        F.max("paid_less_flag").cast("int").alias("INST_paid_less_flag_any"),
-        *four_stats(F.col("delayed_days"), "INST_delayed_days"),
-        mode_flag(F.col("delayed_payment_flag")).alias("INST_delayed_payment_flag_mode"),
-        F.max("delayed_payment_flag").cast("int").alias("INST_delayed_payment_flag_any"),
-        *four_stats(recent, "INST_delayed_days_365"),
-    ]
-
-
-#: Clients with more payment rows than this get their medians from the distributed
-#: exact-quantile operator instead of one aggregation buffer.
-HOT_CLIENT_ROWS = 2_000_000
-
-_MEDIANS = {
-    "INST_amt_payment_installment_ratio_median": "amt_payment_installment_ratio",
-    "INST_delayed_days_median": "delayed_days",
-    "INST_delayed_days_365_median": "_delayed_days_365",
-}
-
-
-def installment_features(payments: DataFrame, recent_days: float = -365.0,
-                         hot_rows: int | None = HOT_CLIENT_ROWS) -> DataFrame:
+def installment_features(payments: DataFrame, recent_days: float = -365.0) -> DataFrame:
     """One row per client: ratio statistics, paid-less and early-payment flags, day-difference
-    statistics overall and for payments made within ``recent_days`` of the application.
-
-    Exact medians normally come from one aggregation buffer per client. Clients
-    holding more than ``hot_rows`` rows (one client may hold a large share of all
-    payments) are split off: their other statistics still use partial aggregation,
-    and their medians come from :func:`exact_quantiles`, which spreads one client's
-    values over many tasks.
-    """
+    statistics overall and for payments made within ``recent_days`` of the application."""
     rows = payment_row_features(
         payments.select(KEY, "AMT_PAYMENT", "AMT_INSTALMENT", "DAYS_INSTALMENT",
                         "DAYS_ENTRY_PAYMENT").where(F.col(KEY).isNotNull()))
-    aggs = installment_feature_aggs(recent_days)
-    if not hot_rows:
-        return rows.groupBy(KEY).agg(*aggs).select(*INSTALLMENT_FEATURE_COLUMNS)
-    hot = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") > hot_rows).select(KEY)
-    if hot.limit(1).count() == 0:
-        return rows.groupBy(KEY).agg(*aggs).select(*INSTALLMENT_FEATURE_COLUMNS)
-    # At most (rows / hot_rows) keys: a bounded broadcast.
-    hot = F.broadcast(hot)
-    cold = rows.join(hot, KEY, "left_anti").groupBy(KEY).agg(*aggs)
-    hot_rows_df = rows.join(hot, KEY, "left_semi").withColumn(
-        "_delayed_days_365",
-        F.when(F.col("DAYS_ENTRY_PAYMENT") >= F.lit(recent_days), F.col("delayed_days")))
-    others = [a for name, a in zip(INSTALLMENT_FEATURE_COLUMNS[1:], aggs) if name not in _MEDIANS]
-    hot_stats = hot_rows_df.groupBy(KEY).agg(*others)
-    for name, source in _MEDIANS.items():
-        long = hot_rows_df.select(KEY, F.col(source).cast("double").alias("_v"))
-        med = exact_quantiles(long, [KEY], "_v", [0.5]).withColumnRenamed("q0", name)
-        hot_stats = hot_stats.join(med, KEY, "left")
-    return cold.select(*INSTALLMENT_FEATURE_COLUMNS).unionByName(
-        hot_stats.select(*INSTALLMENT_FEATURE_COLUMNS))
-
+    rows = rows.withColumn("recent", F.when(F.col("DAYS_ENTRY_PAYMENT") >= F.lit(recent_days), F.col("delayed_days")))
+    flags = [agg for name in ("paid_less_flag", "delayed_payment_flag")
+             for agg in (mode_flag(F.col(name)).alias(f"INST_{name}_mode"), F.max(name).cast("int").alias(f"INST_{name}_any"))]
+    measures = [("INST_amt_payment_installment_ratio", "amt_payment_installment_ratio"),
+                ("INST_delayed_days", "delayed_days"), ("INST_delayed_days_365", "recent")]
+    return with_client_stats(rows, measures, flags).select(*INSTALLMENT_FEATURE_COLUMNS)
 
 
 # ---------------------------------------------------------- prior applications
@@ -164,9 +153,7 @@ def previous_application_features(prior: DataFrame, statuses: Sequence[str] | No
     doubles = double_columns(prior)
     aggs = [F.count(F.lit(1)).alias("PREV_previous_loan_counts")]
     aggs += level_counts(F.col("NAME_CONTRACT_STATUS"), statuses, "PREV_name_contract_")
-    for c in doubles:
-        aggs += four_stats(F.col(c), f"PREV_{c.lower()}")
-    return prior.groupBy(KEY).agg(*aggs)
+    return with_client_stats(prior, [(f"PREV_{c.lower()}", c) for c in doubles], aggs)
 
 
 # ---------------------------------------------------------------------- bureau
@@ -219,19 +206,14 @@ def bureau_features(bureau: DataFrame, prefix: str = "BU", statuses: Sequence[st
     if statuses is None:
         statuses = distinct_levels(bureau, "CREDIT_ACTIVE")
     doubles = double_columns(bureau)
-    ratio_cols = {f"{prefix}_{name}": signed_div(num, den) for name, num, den in BUREAU_RATIOS}
-    rows = bureau.select(KEY, "CREDIT_ACTIVE", *sorted(set(doubles) | set(BUREAU_RATIO_INPUTS)),
-                         *[v.alias(k) for k, v in ratio_cols.items()])
-    aggs: list[Column] = []
-    for c in doubles:
-        aggs += four_stats(F.col(c), f"{prefix}_{c.lower()}")
-    aggs.append(F.count(F.lit(1)).alias(f"{prefix}_application_counts"))
-    aggs += level_counts(F.col("CREDIT_ACTIVE"), statuses, f"{prefix}_credit_active_")
-    ratio_outputs: list[str] = []
-    for c in [*BUREAU_RATIO_INPUTS, *ratio_cols]:
-        stats = four_stats(F.col(c), c)
-        aggs += stats
-        ratio_outputs += [f"{c}_{s}" for s in STATS]
-    agg = rows.groupBy(KEY).agg(*aggs)
-    return agg.select(*[finite_or_null(c).alias(c) if c in ratio_outputs else F.col(c)
-                        for c in agg.columns])
+    ratios = {(num, den): f"{num}/{den}" for _, num, den in BUREAU_RATIOS}
+    rows = bureau.select("*", *[signed_div(num, den).alias(name) for (num, den), name in ratios.items()])
+    counts = [F.count(F.lit(1)).alias(f"{prefix}_application_counts"),
+              *level_counts(F.col("CREDIT_ACTIVE"), statuses, f"{prefix}_credit_active_")]
+    plain = [(f"{prefix}_{c.lower()}", c) for c in doubles]
+    divided = [(c, c) for c in BUREAU_RATIO_INPUTS] + [(f"{prefix}_{name}", ratios[num, den]) for name, num, den in BUREAU_RATIOS]
+    stats = with_client_stats(rows, plain + divided, counts)
+    finite = {f"{name}_{stat}" for name, _ in divided for stat in STATS}
+    own = [f"{name}_{stat}" for name, _ in plain for stat in STATS]
+    order = [KEY, *own, *[c for c in stats.columns if c != KEY and c not in own]]
+    return stats.select(*[finite_or_null(c).alias(c) if c in finite else F.col(c) for c in order])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "riskframe", master: str | None = None,
@@ -28,9 +28,6 @@ def build_session(app_name: str = "riskframe", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Per-client exact medians use object-hash aggregation; keep up to 16k groups per
-        # task in the hash map before falling back to sorting (Spark's default is 128).
-        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "16384")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -66,3 +63,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return its folder."""
     return _checkpoint_root(spark)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: done once, and safe from lost executors."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,8 @@ which reads each file in one task; writing many files keeps that parallel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,14 +55,27 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in raw.columns])
 
 
-def read_plain_csv(spark: SparkSession, path: str, schema: T.StructType | str,
-                   encoding: str = "UTF-8", multi_line: bool = False) -> DataFrame:
+#: Texts that other tools write for a missing value.
+MISSING_MARKERS = ("", "#N/A", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def read_plain_csv(spark: SparkSession, path: str, schema: T.StructType | str, encoding: str = "UTF-8",
+                   multi_line: bool = False, missing: Sequence[str] = ()) -> DataFrame:
     """Read ordinary headed CSV files, as other tools export them, with a declared schema.
 
     Text is taken as it stands: backslashes and white space are kept and doubled
-    quotes read as one. An empty field is null, quoted or not. Large files are split
-    over tasks unless ``multi_line`` is set, which fields with line breaks need.
+    quotes read as one. An empty field is null, quoted or not, and so is one that
+    equals a text in ``missing`` exactly. With ``missing`` given, a field that is not of
+    its declared type is an error; without, it is null. Large files are split over
+    tasks unless ``multi_line`` is set, which fields with line breaks need.
     """
-    return spark.read.schema(schema).options(
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in declared.fields])
+    rows = spark.read.schema(as_text if missing else declared).options(
         header=True, encoding=encoding, multiLine=multi_line, quote='"', escape='"',
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    if not missing:
+        return rows
+    # Markers stand for missing numbers as well, so they go before the types are applied.
+    return rows.select(*[F.when(~F.col(f"`{f.name}`").isin(*missing), F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name)
+                         for f in declared.fields])

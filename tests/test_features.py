@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,13 +168,15 @@ def test_approx_delay_quantiles_within_rank_error(spark, sf001):
             assert ranks and min(abs(j - p * n) for j in ranks) <= 0.01 * n + 1, (k, name)
 
 
-def test_hot_client_split_gives_same_features(spark, sf001):
-    from riskframe.sources.tables import read_table
-    payments = read_table(spark, sf001, "instalment_payments")
-    whole = rollups.installment_features(payments, hot_rows=None)
-    split = rollups.installment_features(payments, hot_rows=200)
-    assert whole.count() == split.count()
-    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+def test_exact_medians_with_one_large_client(spark):
+    # Made-up values: one client holds a tenth of all rows; repeats, infinities, nulls and even counts occur.
+    rng = random.Random(2)
+    value = lambda: rng.choice([None, 0.0, -0.0, float("inf"), float("-inf"), rng.gauss(0, 1), float(rng.randint(-9, 9)), 1e300 * rng.random()])
+    rows = [(0 if i % 10 == 0 else rng.randint(1, 900), value(), value()) for i in range(20_000)] + [(1000, None, 1.0)]
+    data = spark.createDataFrame(rows, "SK_ID_CURR long, a double, b double").repartition(5)
+    expected = data.groupBy("SK_ID_CURR").agg(F.median("a").alias("a"), F.median("b").alias("b"))
+    same = lambda df: sorted(str([v if v is None else v + 0.0 for v in row]) for row in df.collect())  # -0.0 counts as 0.0
+    assert same(rollups.client_medians(data, ["a", "b"])) == same(expected)
 
 
 def test_grouped_employers_equal_scoring_every_row(spark, sf001):

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from riskframe.sources import ingest
-from riskframe.sources.csv import read_csv, read_plain_csv, write_csv
+from riskframe.sources.csv import MISSING_MARKERS, read_csv, read_plain_csv, write_csv
 from riskframe.sources.tables import APPLICATIONS_SCHEMA, conform
 
 
@@ -60,3 +60,14 @@ def test_plain_csv_keeps_text_as_it_stands(spark, tmp_path):
     path.write_text('id,name\n1,"two\nlines"\n2,b\n')
     got = read_plain_csv(spark, str(path), "id int, name string", multi_line=True).orderBy("id").collect()
     assert [tuple(r) for r in got] == [(1, "two\nlines"), (2, "b")]
+
+
+def test_missing_markers_and_plain_text(spark, tmp_path):
+    # Made-up delivery: markers in text and number fields, a backslash, an accented letter, a quote and a line break.
+    text = 'id,name,amount\n1,\\é Clerk,NA\n2,"None",1.5\n3,"say ""hi"",\nNA",n/a\n4, NA ,nan\n5,XNA,-2\n,#N/A,\n'
+    schema = "id long, name string, amount double"
+    expected = [(1, "\\é Clerk", None), (2, None, 1.5), (3, 'say "hi",\nNA', None), (4, " NA ", None), (5, "XNA", -2.0), (None, None, None)]
+    for encoding in ("ISO-8859-1", "UTF-8"):
+        (tmp_path / f"{encoding}.csv").write_bytes(text.encode(encoding))
+        found = read_plain_csv(spark, str(tmp_path / f"{encoding}.csv"), schema, encoding, multi_line=True, missing=MISSING_MARKERS)
+        assert [tuple(r) for r in found.collect()] == expected

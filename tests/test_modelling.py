@@ -2,42 +2,119 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from riskframe.operators import training as tr
 from riskframe.plans import modelling as q
 from tests.oracle import duck
 
 
-def test_boosted_scores_in_range_and_repeatable(spark, sf0001):
-    a = {r[0]: r[1] for r in q.boosted_tree_model(spark, sf0001).collect()}
+@pytest.fixture(scope="module")
+def run(spark, sf0001):
+    return q.ModelRun(spark, sf0001)
+
+
+def test_boosted_scores_in_range_and_repeatable(spark, sf0001, run):
+    a = {r[0]: r[1] for r in q.boosted_tree_model(spark, sf0001, run=run).collect()}
     assert a and all(0.0 <= v <= 1.0 for v in a.values())
-    q._MEMO.clear()
-    b = {r[0]: r[1] for r in q.boosted_tree_model(spark, sf0001).collect()}
+    run._boosted.clear()
+    b = {r[0]: r[1] for r in q.boosted_tree_model(spark, sf0001, run=run).collect()}
     assert a == b
 
 
-def test_tree_scores_take_few_values(spark, sf0001):
-    rows = q.decision_tree_model(spark, sf0001, depth=3, min_leaf=5).collect()
+def test_tree_scores_take_few_values(spark, sf0001, run):
+    rows = q.decision_tree_model(spark, sf0001, depth=3, min_leaf=5, run=run).collect()
     assert len({r["score"] for r in rows}) <= 2 ** 3
 
 
-def test_persistence_and_scoring(spark, sf0001):
-    rows = q.model_persistence_roundtrip(spark, sf0001).collect()
+def test_selection_protects_used_features(spark, sf0001, run):
+    manifest = {r["feature"]: r for r in q.feature_selection_manifest(spark, sf0001, run).collect()}
+    assert list(manifest) != [] and set(manifest) == set(run.candidates)
+    assert all(r["kept"] == (r["reason"] is None) for r in manifest.values())
+    flagged = {r["feature"]: r for r in q.flagged_feature_importance(spark, sf0001, run).collect()}
+    assert sum(r["importance"] for r in flagged.values()) <= 1 + 1e-9
+    for name, row in manifest.items():
+        flag = flagged.get(name)
+        assert (row["reason"] == "sparse") == (flag is not None and flag["flag"] == "sparse")
+        assert (row["reason"] == "collinear") == (flag is not None and flag["flag"] == "collinear" and not flag["protected"])
+    assert tr.read_keep_list(spark, run.feature_lists) == [c for c in run.candidates if manifest[c]["kept"]]
+
+
+def test_important_collinear_feature_is_kept(spark, sf0001, run, monkeypatch):
+    twin = min(run.collinear)
+    other = q.ModelRun(spark, sf0001)
+    for name in ("candidates", "sparse", "collinear"):
+        monkeypatch.setitem(other.__dict__, name, getattr(run, name))
+    monkeypatch.setitem(other.__dict__, "first_importances", {twin: 0.5})
+    monkeypatch.setattr(other, "_importances", lambda features: {c: 1.0 for c in features})
+    reasons = {r["feature"]: r["reason"] for r in other.manifest.collect()}
+    assert reasons[twin] is None and all(reasons[c] == "collinear" for c in run.collinear - {twin})
+
+
+def test_selector_keeps_order_and_refuses_gaps(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2.0, 3.0, 4.0)], "SK_ID_CURR long, a double, b double, c double")
+    tr.FeatureSelector(features=["c", "a"], passthrough=["SK_ID_CURR"]).write().save(str(tmp_path / "s"))
+    selector = tr.FeatureSelector.load(str(tmp_path / "s"))
+    assert selector.transform(rows).columns == ["SK_ID_CURR", "c", "a"]
+    with pytest.raises(ValueError, match="lack these listed features: c"):
+        selector.transform(rows.drop("c"))
+
+
+def test_feature_matrix_has_no_gaps(spark, sf0001, run):
+    matrix = q.feature_matrix(spark, sf0001, run)
+    kept = tr.read_keep_list(spark, run.feature_lists)
+    assert [c for c in matrix.columns if c in kept] == kept
+    assert matrix.count() == run.labelled.count() and matrix.dropna().count() == matrix.count()
+
+
+def test_search_reports_best_mean(spark, monkeypatch):
+    # Made-up rows with one telling feature.
+    rows = [(i, float(i % 3 == 0), "train", i % 5, 1.0, Vectors.dense([float(i % 3 == 0) + i % 7 / 5, float(i % 11)])) for i in range(200)]
+    data = spark.createDataFrame(rows, ["SK_ID_CURR", "TARGET", "split", "fold", "class_weight", "features"]).coalesce(1).cache()
+    drawn = {"decision_tree": [{"depth": 1, "min_leaf": 90, "weighted": True}, {"depth": 3, "min_leaf": 5, "weighted": True}],
+             "boosted_weighted": [{"depth": 2, "trees": 2, "rate": 0.1, "weighted": False}] * 2}
+    monkeypatch.setattr(tr, "draw_settings", lambda family, draws, seed: drawn[family])
+    found = tr.search(data, tuple(drawn), draws=2)
+    for family, (setting, auc, model) in found.items():
+        assert auc == max(tr.mean_fold_aucs(data, drawn[family])) and setting in drawn[family]
+        assert 0.5 < tr.roc_auc(model, data) <= 1
+
+
+def test_drawn_settings_lie_in_range():
+    for family in q.FAMILIES:
+        for s in tr.draw_settings(family):
+            assert 3 <= s["depth"] <= 9 and json.dumps(s)
+            assert 30 <= s["min_leaf"] <= 100 if family == "decision_tree" else 10 <= s["trees"] <= 50 and 0.01 <= s["rate"] < 0.06
+
+
+def test_feature_sets_grow(spark, sf0001, run, monkeypatch):
+    monkeypatch.setattr(tr, "mean_fold_aucs", lambda data, settings: [0.1 * len(settings[:6])])
+    compared = [r["n_features"] for r in q.feature_set_auc_comparison(spark, sf0001, run).collect()]
+    assert compared == sorted(set(compared)) and compared[-1] == len(run.candidates)
+    effect = [r["n_features"] for r in q.feature_selection_effect(spark, sf0001, run).collect()]
+    assert effect == sorted(effect, reverse=True) and len(effect) == 4
+    assert effect[-1] == len(tr.read_keep_list(spark, run.feature_lists))
+
+
+def test_persistence_and_scoring(spark, sf0001, run):
+    rows = q.model_persistence_roundtrip(spark, sf0001, run).collect()
     assert rows and all(r["score_before"] == r["score_after"] for r in rows)
-    scored = q.score_applications(spark, sf0001)
+    scored = q.score_applications(spark, sf0001, run=run)
     n = duck(sf0001).execute("SELECT count(*) FROM applications").fetchone()[0]
     assert scored.count() == n
     assert scored.where((F.col("probability") >= 0.5) != (F.col("prediction") == 1)).count() == 0
 
 
-def test_explanations_add_up(spark, sf0001):
-    rows = q.score_explanations(spark, sf0001).groupBy("SK_ID_CURR").agg(
+def test_explanations_add_up(spark, sf0001, run):
+    rows = q.score_explanations(spark, sf0001, run).groupBy("SK_ID_CURR").agg(
         F.sum("contribution").alias("s"), F.first("base_value").alias("b"),
         F.first("margin").alias("m")).collect()
-    scores = {r[0]: r[1] for r in q.boosted_tree_model(spark, sf0001).collect()}
+    scores = {r[0]: r[1] for r in q.boosted_tree_model(spark, sf0001, run=run).collect()}
     assert rows
     for r in rows:
         assert r["b"] + r["s"] == pytest.approx(r["m"], abs=1e-6)
@@ -45,5 +122,7 @@ def test_explanations_add_up(spark, sf0001):
 
 
 def test_sparse_flags(spark, sf0001):
-    rows = q.sparse_feature_flags(spark, sf0001).collect()
-    assert rows and all(r["sparse"] == (r["null_pct"] >= 75) for r in rows)
+    rows = {r["column_name"]: r for r in q.sparse_feature_flags(spark, sf0001).collect()}
+    apps = duck(sf0001).execute("SELECT 100.0 * avg((OWN_CAR_AGE IS NULL)::int) FROM applications").fetchone()[0]
+    assert rows["OWN_CAR_AGE"]["null_pct"] == pytest.approx(apps)
+    assert all(r["sparse"] == (r["null_pct"] >= 75) for r in rows.values())
