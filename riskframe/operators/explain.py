@@ -1,13 +1,16 @@
 """Per-row explanations of boosted-tree scores with path-dependent TreeSHAP.
 
 The tree ensemble is read from the model's saved form (node splits, children,
-leaf values and training cover), broadcast to the workers, and each partition of
-rows is explained with numpy in ``mapInPandas``. Contributions are in margin
-(log-odds) space: ``base_value + sum(contributions) = margin`` for every row,
-and Spark's probability is ``1 / (1 + exp(-2 * margin))``.
-
-Algorithm: Lundberg, Erion and Lee, "Consistent Individualized Feature
-Attribution for Tree Ensembles" (2018), Algorithm 2.
+leaf values and training cover) and each batch of rows is explained at once, leaf by
+leaf. Contributions are in margin (log-odds) space: ``base_value + sum(contributions)
+= margin`` for every row, and Spark's probability is ``1 / (1 + exp(-2 * margin))``.
+
+The values are those of Lundberg, Erion and Lee, "Consistent Individualized Feature
+Attribution for Tree Ensembles" (2018). For one leaf, a feature of its path that is
+known multiplies the leaf's weight by 1 or 0, as the row follows the path or not, and
+one that is unknown by its share of the training rows. The Shapley weights of all
+subsets then add up to an integral over the chance t that a feature is known, which
+Gauss-Legendre points give exactly, as its integrand is a polynomial.
 """
 
 from __future__ import annotations
@@ -38,11 +41,47 @@ class Tree:
         return float(self.weight * (self.value[leaves] * self.cover[leaves]).sum()
                      / self.cover[0])
 
-    def predict(self, x: np.ndarray) -> float:
-        j = 0
-        while self.left[j] >= 0:
-            j = self.left[j] if x[self.feature[j]] <= self.threshold[j] else self.right[j]
-        return float(self.weight * self.value[j])
+
+@dataclass
+class Leaf:
+    """A leaf's value and, for each feature of its path, the range that leads there and its share of rows."""
+    value: float
+    features: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+    share: np.ndarray
+
+
+def leaves(tree: Tree) -> list[Leaf]:
+    found, open_nodes = [], [(0, {})]
+    while open_nodes:
+        node, path = open_nodes.pop()
+        if tree.left[node] < 0:
+            limits = np.array(list(path.values())).reshape(-1, 3)
+            found.append(Leaf(tree.weight * tree.value[node], np.array(list(path), dtype=np.int64), *limits.T))
+            continue
+        feature, threshold = int(tree.feature[node]), tree.threshold[node]
+        above, up_to, share = path.get(feature, (-np.inf, np.inf, 1.0))
+        for child, limits in ((tree.left[node], (above, min(up_to, threshold))), (tree.right[node], (max(above, threshold), up_to))):
+            open_nodes.append((child, path | {feature: (*limits, share * tree.cover[child] / tree.cover[node])}))
+    return found
+
+
+def shap_values(ensemble: list[Leaf], x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Contribution of every feature, and the margin, of each row of ``x``."""
+    contributions, margin = np.zeros(x.shape), np.zeros(len(x))
+    for leaf in ensemble:
+        own = x[:, leaf.features]
+        follows = ((own > leaf.above) & (own <= leaf.up_to)).astype(float)
+        margin += leaf.value * follows.all(axis=1)
+        if not len(leaf.features):
+            continue
+        points, weights = np.polynomial.legendre.leggauss(len(leaf.features) // 2 + 1)
+        known = (points + 1) / 2
+        factors = (1 - known) * leaf.share[:, None] + known * follows[:, :, None]
+        others = (factors.prod(axis=1, keepdims=True) / factors) @ (weights / 2)
+        contributions[:, leaf.features] += leaf.value * (follows - leaf.share) * others
+    return contributions, margin
 
 
 def load_trees(spark: SparkSession, model: GBTClassificationModel, folder: str) -> list[Tree]:
@@ -75,63 +114,10 @@ def load_trees(spark: SparkSession, model: GBTClassificationModel, folder: str)
     return trees
 
 
-def _extend(m, pz, po, pi):
-    path = [e[:] for e in m] + [[pi, pz, po, 1.0 if not m else 0.0]]
-    depth = len(m)
-    for i in range(depth, 0, -1):
-        path[i][3] += po * path[i - 1][3] * i / (depth + 1)
-        path[i - 1][3] = pz * path[i - 1][3] * (depth + 1 - i) / (depth + 1)
-    return path
-
-
-def _unwind(m, idx):
-    size = len(m)
-    n = m[size - 1][3]
-    out = [e[:] for e in m[:size - 1]]
-    zi, oi = m[idx][1], m[idx][2]
-    for j in range(size - 1, 0, -1):
-        if oi != 0:
-            t = out[j - 1][3]
-            out[j - 1][3] = n * size / (j * oi)
-            n = t - out[j - 1][3] * zi * (size - j) / size
-        else:
-            out[j - 1][3] = out[j - 1][3] * size / (zi * (size - j))
-    for j in range(idx, size - 1):
-        out[j][0], out[j][1], out[j][2] = m[j + 1][0], m[j + 1][1], m[j + 1][2]
-    return out
-
-
-def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray) -> None:
-    """Add one tree's path-dependent Shapley values for row ``x`` into ``phi``."""
-
-    def recurse(j, m, pz, po, pi):
-        m = _extend(m, pz, po, pi)
-        if tree.left[j] < 0:
-            v = tree.weight * tree.value[j]
-            for i in range(1, len(m)):
-                w = sum(e[3] for e in _unwind(m, i))
-                phi[m[i][0]] += w * (m[i][2] - m[i][1]) * v
-            return
-        d = tree.feature[j]
-        hot, cold = ((tree.left[j], tree.right[j]) if x[d] <= tree.threshold[j]
-                     else (tree.right[j], tree.left[j]))
-        iz = io = 1.0
-        k = next((i for i in range(1, len(m)) if m[i][0] == d), None)
-        if k is not None:
-            iz, io = m[k][1], m[k][2]
-            m = _unwind(m, k)
-        rj = tree.cover[j]
-        recurse(hot, m, iz * tree.cover[hot] / rj, io, d)
-        recurse(cold, m, iz * tree.cover[cold] / rj, 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
-
-
 def explain_frame(features: DataFrame, key: str, vector_col: str, trees: list[Tree],
                   names: list[str]) -> DataFrame:
     """One row per input row and feature: contribution, base value and margin."""
-    spark = features.sparkSession
-    shared = spark.sparkContext.broadcast((trees, names))
+    ensemble = [leaf for tree in trees for leaf in leaves(tree)]
     base = float(sum(t.expected() for t in trees))
     schema = T.StructType([
         T.StructField(key, T.LongType()), T.StructField("feature", T.StringType()),
@@ -139,29 +125,13 @@ def explain_frame(features: DataFrame, key: str, vector_col: str, trees: list[Tr
         T.StructField("margin", T.DoubleType())])
 
     def run(batches):
-        ens, feature_names = shared.value
-        p = len(feature_names)
         for pdf in batches:
-            keys, cols, contribs, margins = [], [], [], []
-            for k, vec in zip(pdf[key], pdf["_x"]):
-                x = np.asarray(vec, dtype=float)
-                phi = np.zeros(p)
-                margin = 0.0
-                for t in ens:
-                    tree_shap(t, x, phi)
-                    margin += t.predict(x)
-                keys.append(np.full(p, k))
-                cols.append(feature_names)
-                contribs.append(phi)
-                margins.append(np.full(p, margin))
-            if not keys:
-                continue
-            yield pd.DataFrame({
-                key: np.concatenate(keys).astype("int64"),
-                "feature": np.concatenate([np.asarray(c, dtype=object) for c in cols]),
-                "contribution": np.concatenate(contribs),
-                "base_value": base,
-                "margin": np.concatenate(margins)})
+            for first in range(0, len(pdf), 256):
+                part = pdf.iloc[first:first + 256]
+                contributions, margin = shap_values(ensemble, np.array(part["_x"].tolist(), dtype=float))
+                yield pd.DataFrame({
+                    key: np.repeat(part[key].to_numpy(), len(names)), "feature": names * len(part),
+                    "contribution": contributions.ravel(), "base_value": base, "margin": np.repeat(margin, len(names))})
 
     rows = features.select(F.col(key).cast("long").alias(key),
                            vector_to_array(F.col(vector_col)).alias("_x"))

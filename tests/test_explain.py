@@ -51,15 +51,9 @@ def test_tree_shap_matches_brute_force(spark):
     model = GBTClassifier(maxIter=4, maxDepth=3, seed=1, weightCol="w").fit(df)
     trees = explain.load_trees(spark, model, tempfile.mkdtemp(prefix="trees-") + "/m")
     base = sum(t.expected() for t in trees)
-    for vec, _, _ in rows[:15]:
-        x = np.asarray(vec.toArray())
-        phi = np.zeros(3)
-        for t in trees:
-            explain.tree_shap(t, x, phi)
-        margin = sum(t.predict(x) for t in trees)
-        assert base + phi.sum() == pytest.approx(margin, abs=1e-9)
-        assert np.allclose(phi, _brute(trees, x, 3), atol=1e-9)
-    probs = model.transform(df.limit(5)).select("probability").collect()
-    for (vec, _, _), p in zip(rows[:5], probs):
-        margin = sum(t.predict(np.asarray(vec.toArray())) for t in trees)
-        assert p[0][1] == pytest.approx(1 / (1 + math.exp(-2 * margin)), abs=1e-9)
+    x = np.array([vec.toArray() for vec, _, _ in rows[:15]])
+    contributions, margin = explain.shap_values([leaf for t in trees for leaf in explain.leaves(t)], x)
+    assert np.allclose(base + contributions.sum(axis=1), margin, atol=1e-12)
+    assert np.allclose(contributions, [_brute(trees, row, 3) for row in x], atol=1e-12)
+    probs = model.transform(spark.createDataFrame(rows[:15], df.schema)).select("probability").collect()
+    assert [p[0][1] for p in probs] == pytest.approx((1 / (1 + np.exp(-2 * margin))).tolist(), abs=1e-12)
