@@ -241,8 +241,9 @@ def feature_set_auc_comparison(spark: SparkSession, data_dir: str, run: ModelRun
     """Cross-validated ROC AUC of a quick boosted model on four growing sets of source columns."""
     run = run or ModelRun(spark, data_dir)
     derived = feat.client_feature_table(spark, data_dir, with_bureau=False, with_history=False)
+    bureau = set(feat.bureau_features(spark, data_dir).columns) - {KEY}
     sets = {"application": clean_application(read_table(spark, data_dir, APPLICATIONS)).columns, "derived": derived.columns,
-            "history": [c for c in run.clients.columns if c not in feat.bureau_features(spark, data_dir).columns],
+            "history": [c for c in run.clients.columns if c not in bureau],
             "bureau": run.clients.columns}
     sources = run.encoder.feature_sources()
     rows = []

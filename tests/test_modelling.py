@@ -93,7 +93,7 @@ def test_drawn_settings_lie_in_range():
 
 
 def test_feature_sets_grow(spark, sf0001, run, monkeypatch):
-    monkeypatch.setattr(tr, "mean_fold_aucs", lambda data, settings: [0.1 * len(settings[:6])])
+    monkeypatch.setattr(q, "_probe_auc", lambda run, features: 0.5)
     compared = [r["n_features"] for r in q.feature_set_auc_comparison(spark, sf0001, run).collect()]
     assert compared == sorted(set(compared)) and compared[-1] == len(run.candidates)
     effect = [r["n_features"] for r in q.feature_selection_effect(spark, sf0001, run).collect()]
