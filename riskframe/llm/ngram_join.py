@@ -39,8 +39,9 @@ BITMAP_BITS = 1 << 26
 #: Bound of the broadcast list of widespread shingles (8 bytes each). The order of shingles does
 #: not change the result, so a shingle left out of the list costs time only.
 MAX_WIDESPREAD = 1 << 20
-#: A shingle is widespread if one document in this many has it.
-WIDESPREAD_ONE_IN = 2000
+#: A shingle is widespread if this many documents have it, whatever their total: so the number of
+#: sets that meet at any other shingle, and their pairs, don't grow with the corpus.
+WIDESPREAD = 24
 
 
 def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,10 +64,9 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def widespread_shingles(documents: DataFrame) -> np.ndarray:
-    """Sorted hashes of the shingles that one document in two thousand or more share."""
-    least = max(3, documents.count() // WIDESPREAD_ONE_IN)
+    """Sorted hashes of the shingles that very many documents share."""
     found = (documents.select("text").mapInArrow(_repeated_shingles, "shingle long, documents long")
-             .groupBy("shingle").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least)
+             .groupBy("shingle").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= WIDESPREAD)
              .orderBy(F.desc("documents"), "shingle").limit(MAX_WIDESPREAD).select("shingle").toPandas())
     return np.sort(found["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
@@ -179,24 +179,29 @@ def _verified(pairs: DataFrame, documents: DataFrame, names: DataFrame) -> DataF
                          ).select("a", "b")
 
 
-def _sizes_allow(low: str, high: str) -> F.Column:
-    return ((F.col(low) * 100 >= F.col(high) * PERCENT) & (F.col(high) * 100 >= F.col(low) * PERCENT))
+def _may_link() -> F.Column:
+    """Whether two sets can still share enough if this is the first shingle in the order that both have.
+
+    A linked pair passes at its first common shingle. ``ahead`` counts a set's shingles from this one on.
+    """
+    return F.least("ahead", "ahead_other") * (100 + PERCENT) >= (F.col("n") + F.col("n_other")) * PERCENT
 
 
 def _leader_pairs(met: DataFrame) -> DataFrame:
     """Pair every set with the first few sets of each shingle it shares."""
     whole_group = (Window.partitionBy("shingle").orderBy("set_id")
                    .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    leaders = F.array(*(F.nth_value(F.struct("set_id", "n"), k + 1).over(whole_group) for k in range(LEADERS)))
-    paired = met.withColumn("leaders", leaders).select("set_id", "n", F.explode("leaders").alias("to"))
+    leaders = F.array(*(F.nth_value(F.struct("set_id", "n", "ahead"), k + 1).over(whole_group) for k in range(LEADERS)))
+    paired = met.withColumn("leaders", leaders).select("set_id", "n", "ahead", F.explode("leaders").alias("to"))
     return _ordered_pairs(paired.where("to.set_id < set_id")
-                          .select("set_id", "n", F.col("to.set_id").alias("other"), F.col("to.n").alias("n_other")))
+                          .select("set_id", "n", "ahead", F.col("to.set_id").alias("other"), F.col("to.n").alias("n_other"),
+                                  F.col("to.ahead").alias("ahead_other")))
 
 
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
-    """Distinct ``(a, b, n_a, n_b)`` with ``a < b`` whose sizes allow a link."""
+    """Distinct ``(a, b, n_a, n_b)`` with ``a < b`` whose sizes and places in the order allow a link."""
     low, high = F.struct("set_id", "n"), F.struct(F.col("other").alias("set_id"), F.col("n_other").alias("n"))
-    return (pairs.where(_sizes_allow("n", "n_other")).select(F.least(low, high).alias("x"), F.greatest(low, high).alias("y"))
+    return (pairs.where(_may_link()).select(F.least(low, high).alias("x"), F.greatest(low, high).alias("y"))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.n").alias("n_a"),
                     F.col("y.n").alias("n_b")).distinct())
 
@@ -259,7 +264,7 @@ def linked_sets(met: DataFrame, documents: DataFrame, names: DataFrame, chosen:
     links = written(_verified(written(_plausible(tested, chosen), "plausible-pairs"), documents, names), "leader-links")
     apart = written(_still_apart(met, connected_components(links)), "groups-apart")
     few = apart.where(F.col("sets") <= PAIRWISE_LIMIT)
-    other = few.select("shingle", F.col("set_id").alias("other"), F.col("n").alias("n_other"),
+    other = few.select("shingle", F.col("set_id").alias("other"), F.col("n").alias("n_other"), F.col("ahead").alias("ahead_other"),
                        F.col("component").alias("component_other"))
     rest = few.join(other, "shingle").where((F.col("set_id") < F.col("other"))
                                             & (F.col("component") != F.col("component_other")))
@@ -285,7 +290,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
                                                 F.first("firsts").alias("firsts")), "distinct-sets")
     names = chosen.select("set_id", "doc_id")
     by_shingle = Window.partitionBy("shingle")
-    met = written(chosen.select("set_id", "n", F.explode("firsts").alias("shingle"))
+    met = written(chosen.select("set_id", "n", F.posexplode("firsts").alias("place", "shingle"))
+                  .select("set_id", "n", (F.col("n") - F.col("place")).alias("ahead"), "shingle")
                   .withColumns({"low": F.min("set_id").over(by_shingle), "high": F.max("set_id").over(by_shingle)})
                   .where("low <> high").drop("low", "high"), "shared-shingles")
     groups = linked_sets(met, documents, names, chosen)
