@@ -26,7 +26,10 @@ SHARD_SEQUENCES = 8192
 
 
 def record_type(sequence_tokens: int = SEQUENCE_TOKENS) -> np.dtype:
-    """One record: the document's id (-1 if null), which of its sequences, its tokens, then two zero bytes."""
+    """One record: the document's id, which of its sequences, its tokens, then two zero bytes.
+
+    Sequences of documents without an id count down from -1 instead of up from 0.
+    """
     return np.dtype([("doc_id", "<i8"), ("part", "<i4"), ("n_tokens", "<i4"), ("tokens", "<u2", sequence_tokens),
                      ("end", "<u2")])
 
@@ -66,8 +69,8 @@ def write_training_order(documents: DataFrame, path: str, key: int = 0, sequence
     documents = documents.select(F.col("doc_id").cast("long"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(_sequences(encoder.get().count(text or ""), sequence_tokens)
-                    for batch in batches for text in batch.column(1).to_pylist())
+        total = sum(_sequences(encoder.get().count(text.as_py() or ""), sequence_tokens)
+                    for batch in batches for text in batch.column(1))
         yield pa.RecordBatch.from_pydict({"partition": [TaskContext.get().partitionId()], "sequences": [total]})
 
     counts = documents.mapInArrow(count, "partition long, sequences long").toPandas().sort_values("partition")
@@ -90,8 +93,8 @@ def write_training_order(documents: DataFrame, path: str, key: int = 0, sequence
                     block = np.full(some * sequence_tokens, END_OF_TEXT, dtype="<u2")
                     block[:len(own)] = own
                     flat[at:at + some] = block.reshape(some, sequence_tokens)
-                    made["doc_id"][at:at + some] = -1 if row["doc_id"] is None else row["doc_id"]
-                    made["part"][at:at + some] = np.arange(some)
+                    made["doc_id"][at:at + some] = row["doc_id"] or 0
+                    made["part"][at:at + some] = ~np.arange(some) if row["doc_id"] is None else np.arange(some)
                     made["n_tokens"][at:at + some] = np.clip(
                         len(own) + 1 - np.arange(some) * sequence_tokens, 0, sequence_tokens)
                     at += some
@@ -123,7 +126,8 @@ def read_training_order(spark: SparkSession, path: str, sequence_tokens: int = S
             for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = np.frombuffer(content.as_buffer(), dtype=kind)
                 columns = {"place": shard * shard_sequences + np.arange(len(found)), "shard": np.full(len(found), shard),
-                           "doc_id": found["doc_id"].copy(), "part": found["part"].astype(np.int64),
+                           "doc_id": pa.array(found["doc_id"], mask=found["part"] < 0),
+                           "part": np.where(found["part"] < 0, ~found["part"], found["part"]).astype(np.int64),
                            "n_tokens": found["n_tokens"].astype(np.int64)}
                 if with_tokens:
                     columns["tokens"] = list(found["tokens"].astype(np.int32))

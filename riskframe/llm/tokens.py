@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -13,8 +14,12 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Id after the last of the vocabulary, free to mark the end of a text.
 END_OF_TEXT = 50256
 
-#: The usual split pattern, written so that matches never backtrack into letters, digits or signs.
-_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The last sign of a longer run of white space belongs to what follows. Cutting texts there first
+#: leaves a split pattern without look-ahead, which runs in one pass.
+_RUN = re.compile(f"[{_WHITE}]{{2}}")
+_CUT = re.compile(f"(?<=[{_WHITE}])(?=[{_WHITE}][^{_WHITE}])")
+_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
 
 class Encoder:
@@ -22,7 +27,9 @@ class Encoder:
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def _ids(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, disallowed_special=())
+        parts = _CUT.split(text) if _RUN.search(text) else [text]
+        ids = [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+        return ids[0] if len(ids) == 1 else np.concatenate(ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text, as little-endian 16-bit numbers."""

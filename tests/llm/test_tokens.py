@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from riskframe.llm.token_counts import CountTree, apply_edits, count_tree
@@ -30,6 +31,16 @@ def test_decoding_restores_the_text(encoder):
         assert encoder.decode(ids) == text and encoder.count(text) == len(ids) // 2
 
 
+def test_tokens_follow_the_usual_split_pattern(spark, encoder):
+    usual = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    plain = tiktoken.Encoding("usual", pat_str=usual, mergeable_ranks=encoder._encoding._mergeable_ranks, special_tokens={})
+    signs = [*PIECES, "\x1c", "\x85", "\u3000", "\u2028", "\r\n", "\u200b", "'ve"]
+    draw = random.Random(4)
+    for _ in range(2000):
+        text = "".join(draw.choices(signs, k=draw.randrange(0, 40)))
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == plain.encode(text, disallowed_special=())
+
+
 def test_edits_keep_counts_exact(spark, encoder):
     draw = random.Random(8)
     for text in texts(60, 2):
@@ -56,7 +67,7 @@ def test_order_is_a_permutation(size):
 
 
 def test_round_trip(spark, encoder, tmp_path):
-    rows = list(enumerate(texts(80, 3))) + [(None, "no id"), (500, None), (501, "")]
+    rows = list(enumerate(texts(80, 3))) + [(None, "no id " * 20), (-1, "real id"), (500, None), (501, "")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "in"))
     documents = spark.read.parquet(str(tmp_path / "in"))
     size = write_training_order(documents, str(tmp_path / "out"), sequence_tokens=16, shard_sequences=100)
@@ -65,7 +76,7 @@ def test_round_trip(spark, encoder, tmp_path):
     tokens = {}
     for r in found:
         tokens.setdefault(r.doc_id, []).extend(r.tokens[:r.n_tokens])
-    expected = {-1 if i is None else i: [*np.frombuffer(encoder.encode(t or ""), "<u2").tolist(), 50256] for i, t in rows}
+    expected = {i: [*np.frombuffer(encoder.encode(t or ""), "<u2").tolist(), 50256] for i, t in rows}
     assert tokens == expected
-    assert write_training_order(documents.where("doc_id < 0"), str(tmp_path / "none")) == 0
+    assert write_training_order(documents.where("doc_id < -1"), str(tmp_path / "none")) == 0
     assert read_training_order(spark, str(tmp_path / "none")).count() == 0
