@@ -24,7 +24,9 @@ _PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
 class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # Without any special token the encoder looks for an empty one at every sign. In a text, this one is plain text.
+        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks,
+                                           special_tokens={"<|endoftext|>": END_OF_TEXT})
 
     def _ids(self, text: str) -> np.ndarray:
         parts = _CUT.split(text) if _RUN.search(text) else [text]

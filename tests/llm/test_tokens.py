@@ -12,7 +12,8 @@ from riskframe.llm.token_counts import CountTree, apply_edits, count_tree
 from riskframe.llm.token_output import permuted, read_training_order, write_training_order
 from riskframe.llm.tokens import SharedEncoder
 
-PIECES = ["word", " ", "  ", "   ", "\n", " \n", "\t", "it's", "don't", "Éà", "漢字", "12", "3.5", "!?", "'", "ll", " ", "\x00", "🙂", "a" * 50]
+PIECES = ["word", " ", "  ", "   ", "\n", " \n", "\t", "it's", "don't", "Éà", "漢字", "12", "3.5", "!?", "'", "ll", " ", "\x00", "🙂", "a" * 50,
+          "<|endoftext|>"]
 
 
 def texts(count, seed=1):
