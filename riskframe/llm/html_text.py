@@ -37,6 +37,8 @@ _DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising spon
                            "subscription signup sidebar sidebars menu menus nav navbar navigation breadcrumb breadcrumbs "
                            "footer comment comments disqus replies related recommended share sharing social widget "
                            "widgets pagination pager toolbar".split())
+#: Classes such as ``no-sidebar`` or ``content-with-sidebar`` describe a layout, not a sidebar.
+_LAYOUT = re.compile(r"\S*\b(?:no|has|with|without)[-_]\S*")
 _MAIN = frozenset(["article", "main"])
 _CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                               "header hr main nav ol p pre section table ul".split())
@@ -71,7 +73,7 @@ class _Blocks(HTMLParser):
                     break
         _, dropped, main = self.open[-1]
         values = {name: value or "" for name, value in attrs}
-        names = set(re.split("[^a-z]+", f"{values.get('class', '')} {values.get('id', '')}".lower()))
+        names = set(re.split("[^a-z]+", _LAYOUT.sub("", f"{values.get('class', '')} {values.get('id', '')}".lower())))
         if (tag in _DROPPED or (tag == "header" and not main) or values.get("role", "").lower() in _DROPPED_ROLES
                 or "hidden" in values or (tag not in ("html", "body", *_MAIN) and names & _DROPPED_NAMES)
                 or (tag == "article" and main and names & _DROPPED_NAMES)):
@@ -79,7 +81,8 @@ class _Blocks(HTMLParser):
         self.open.append((tag, dropped, main or (tag in _MAIN and not dropped)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag != "svg":  # only such foreign elements can close themselves
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:

@@ -13,6 +13,12 @@ def test_article():
     assert parse(ARTICLE)["text"] == "Head&line Onetwo é€ three four five six"
 
 
+def test_layout_classes_and_closed_drawings():
+    for name in ("content-with-sidebar", "site no-sidebar", "has-menu"):
+        assert parse(f'<div class="{name}"><article><p>one <svg/>two</article></div>')["text"] == "one two"
+    assert parse('<div class="site-sidebar">x</div><article>one</article>')["text"] == "one"
+
+
 def test_pages_without_article_lose_repeated_passages(spark):
     common = "all rights reserved by the owners of this site since nineteen ninety"
     page = "<body><div>{0}</div><p>{1}</p><div>{0}</div></body>"
