@@ -179,6 +179,28 @@ def test_exact_medians_with_one_large_client(spark):
     assert same(rollups.client_medians(data, ["a", "b"])) == same(expected)
 
 
+def test_client_stats_agree_for_few_and_many_rows(spark, monkeypatch):
+    # Made-up values: small clients, a large one, repeats, infinities and nulls.
+    rng = random.Random(3)
+    value = lambda: rng.choice([None, 0.0, -0.0, float("inf"), rng.gauss(0, 1), float(rng.randint(-9, 9))])
+    rows = [(0 if i % 10 == 0 else rng.randint(1, 200), value()) for i in range(2000)] + [(1000, None)]
+    data = spark.createDataFrame(rows, "SK_ID_CURR long, a double").repartition(3)
+    expected = data.groupBy("SK_ID_CURR").agg(F.median("a").alias("x_median"), F.max("a").alias("x_max"), F.min("a").alias("x_min"))
+    same = lambda df: sorted(str([v if v is None else v + 0.0 for v in row]) for row in df.collect())  # -0.0 counts as 0.0
+    for most in (0, 50, 1000):
+        monkeypatch.setattr(rollups, "MANY_ROWS", most)
+        assert same(rollups.with_client_stats(data, [("x", "a")]).drop("x_mean")) == same(expected)
+
+
+def test_small_clients_take_one_shuffle(spark):
+    # Made-up rows of small clients only: none of them may go through the counted values.
+    data = spark.range(100).selectExpr("id % 7 AS SK_ID_CURR", "CAST(id AS double) AS a")
+    stats = rollups.with_client_stats(data, [("x", "a")])
+    stats.collect()
+    final = stats._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "posexplode" not in final
+
+
 def test_grouped_employers_equal_scoring_every_row(spark, sf001):
     apps = spark.read.parquet(os.path.join(sf001, "applications.parquet"))
     apps = apps.unionByName(apps.limit(3).withColumn("ORGANIZATION_TYPE", F.lit(None).cast("string")))
