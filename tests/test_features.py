@@ -192,8 +192,8 @@ def test_client_stats_agree_for_few_and_many_rows(spark, monkeypatch):
         assert same(rollups.with_client_stats(data, [("x", "a")]).drop("x_mean")) == same(expected)
 
 
-def test_small_clients_take_one_shuffle(spark):
-    # Made-up rows of small clients only: none of them may go through the counted values.
+def test_small_clients_are_not_counted_value_by_value(spark):
+    # Made-up rows of small clients only.
     data = spark.range(100).selectExpr("id % 7 AS SK_ID_CURR", "CAST(id AS double) AS a")
     stats = rollups.with_client_stats(data, [("x", "a")])
     stats.collect()
