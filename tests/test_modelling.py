@@ -126,3 +126,10 @@ def test_sparse_flags(spark, sf0001):
     apps = duck(sf0001).execute("SELECT 100.0 * avg((OWN_CAR_AGE IS NULL)::int) FROM applications").fetchone()[0]
     assert rows["OWN_CAR_AGE"]["null_pct"] == pytest.approx(apps)
     assert all(r["sparse"] == (r["null_pct"] >= 75) for r in rows.values())
+
+
+def test_collinear_flags_compute_features_once(spark, sf0001, monkeypatch):
+    seen, pearson = [], q.assoc.pairwise_pearson
+    monkeypatch.setattr(q.assoc, "pairwise_pearson", lambda df, columns: seen.extend(df.inputFiles()) or pearson(df, columns))
+    q.collinear_feature_flags(spark, sf0001)
+    assert seen and all("/client-features-" in path for path in seen)
