@@ -16,7 +16,7 @@ from riskframe.operators import splitting
 from riskframe.operators.profiling import numeric_columns, string_columns
 from riskframe.operators.training import finite_doubles
 from riskframe.plans.features import client_feature_table
-from riskframe.session import ensure_checkpoint_dir
+from riskframe.session import stored
 from riskframe.sources.tables import APPLICATIONS, KEY, LABEL, read_table
 
 
@@ -133,9 +133,8 @@ def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """All applications with their prior-application, instalment and bureau features, encoded by
     the combined encoder fitted on labelled rows."""
-    # Fitting reads the features several times; a checkpoint computes the roll-ups once.
-    ensure_checkpoint_dir(spark)
-    clients = finite_doubles(client_feature_table(spark, data_dir)).checkpoint(eager=True)
+    # Fitting reads some columns at a time; stored by column, the roll-ups are computed once and read in part.
+    clients = stored(finite_doubles(client_feature_table(spark, data_dir)), "client-features")
     model = pp.FeatureEncoder(passthrough=[KEY, LABEL]).fit(_labelled(clients))
     return model.transform(clients)
 

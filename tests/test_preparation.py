@@ -132,3 +132,8 @@ def test_encoder_numbers_names_that_clash(spark):
     names = model.feature_names()
     assert out.columns == ["id", *names] and len({n.lower() for n in names}) == len(names) == 3
     assert all(sum(row[n] for n in names) == 1 for row in out.collect())
+
+
+def test_combined_encoder_reads_stored_features(spark, sf0001):
+    paths = q.preprocess_encode(spark, sf0001).inputFiles()
+    assert paths and all("/client-features-" in path for path in paths)
