@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import spread
+
 LOAN = "SK_ID_PREV"
 NUMBER = "NUM_INSTALMENT_NUMBER"
 INSTALMENT = [LOAN, "NUM_INSTALMENT_VERSION", NUMBER]
@@ -26,7 +28,8 @@ def instalment_ledger(payments: DataFrame) -> DataFrame:
     of an unsettled instalment counts up to today (day 0).
     """
     made = F.col("DAYS_ENTRY_PAYMENT").isNotNull() & F.col("AMT_PAYMENT").isNotNull()
-    days = (payments.distinct()
+    # By whole numbers only: Spark shuffles again for a grouping on doubles such as the version.
+    days = (spread(payments, payments.count(), LOAN, NUMBER).distinct()
             .groupBy(*INSTALMENT, F.when(made, F.col("DAYS_ENTRY_PAYMENT")).alias("_day"))
             .agg(F.max("DAYS_INSTALMENT").alias("_due_day"), F.max("AMT_INSTALMENT").alias("_due"),
                  F.count_if(made).alias("_payments"), F.sum(F.when(made, F.col("AMT_PAYMENT"))).alias("_paid")))
@@ -45,7 +48,9 @@ def vintage_report(ledger: DataFrame, loans: DataFrame, late_after: int = 30) ->
 
     ``loans`` has a row per loan with its DAYS_DECISION; ledger rows of other loans are left out.
     """
-    aged = ledger.join(loans.select(LOAN, F.floor(-F.col("DAYS_DECISION") / 365).alias("vintage")), LOAN)
+    rows = ledger.count()
+    vintages = loans.select(LOAN, F.floor(-F.col("DAYS_DECISION") / 365).alias("vintage"))
+    aged = spread(ledger, rows, LOAN).join(spread(vintages, rows, LOAN), LOAN)
     steps = aged.groupBy("vintage", LOAN, NUMBER).agg(
         F.sum("amount_due").alias("amount_due"), F.sum("amount_paid").alias("amount_paid"),
         F.coalesce(F.max(F.col("days_late") > late_after), F.lit(False)).alias("_late"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.finance import implied_monthly_rate
 from riskframe.operators import repayment
-from riskframe.session import scratch_dir
+from riskframe.session import scratch_dir, spread
 from riskframe.sources.tables import BUREAU_RECORDS, INSTALMENT_PAYMENTS, PRIOR_APPLICATIONS, read_table
 
 
@@ -34,7 +34,9 @@ def repayment_vintage_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or scratch_dir(spark, "vintages")
     loans = read_table(spark, data_dir, PRIOR_APPLICATIONS)
     ledger = _written(instalment_ledger(spark, data_dir), f"{out}/ledger")
-    _written(ledger.join(loans, repayment.LOAN, "left_anti"), f"{out}/quarantine")
+    rows = ledger.count()
+    known = spread(loans.select(repayment.LOAN), rows, repayment.LOAN)
+    _written(spread(ledger, rows, repayment.LOAN).join(known, repayment.LOAN, "left_anti"), f"{out}/quarantine")
     return _written(repayment.vintage_report(ledger, loans), f"{out}/vintages")
 
 

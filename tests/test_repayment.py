@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe import session
 from riskframe.functions.finance import implied_monthly_rate
 from riskframe.operators import repayment
 from riskframe.plans import repayment as q
@@ -44,6 +45,13 @@ def test_partial_payments_refunds_and_copies(spark):
     assert (got[3]["settled_day"], got[3]["days_late"]) == (-10, 0)
 
 
+def test_tasks_follow_the_number_of_payments(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    few, many = [_payments(spark, [(loan, 1, -50.0, -50.0, 10.0, 10.0) for loan in range(n)]) for n in (20, 400)]
+    assert [repayment.instalment_ledger(p).rdd.getNumPartitions() for p in (few, many)] == [2, 40]
+    assert repayment.instalment_ledger(many).count() == 400
+
+
 def test_arrears_follow_the_oldest_open_instalment(spark):
     rows = [(1, 1, -95.0, -25.0, 10.0, 10.0), (1, 2, -65.0, -65.0, 10.0, 10.0),
             (2, 1, -30.0, -30.0, 10.0, 10.0), (3, 1, 5.0, None, 10.0, None)]
