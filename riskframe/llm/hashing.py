@@ -1,8 +1,8 @@
 """Words and word shingles of whole texts as 64-bit hashes, computed on Arrow buffers.
 
 Everything here runs inside Spark tasks on one Arrow batch at a time. A batch
-is cut into slices of a few megabytes of text between documents, so temporary
-arrays stay small however many rows a batch holds.
+is cut into small slices of text between documents, so temporary arrays stay
+small however many rows a batch holds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Text hashed at once. Temporary arrays take about forty times as much, in every Python worker.
+SLICE_BYTES = 1 << 17
 SHINGLE_WORDS = 5
 
 _WHITE = [0x20, *range(0x09, 0x0E)]
@@ -88,7 +89,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = WORDS
     finishes = inside.copy()
     finishes[:-1] &= ~inside[1:] | begins[1:]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(17, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[mapped] * power[:len(data)], out=sums[1:])
     hashes = scramble((sums[ends] - sums[starts]) * inverse[starts])

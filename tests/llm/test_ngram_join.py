@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from riskframe.llm import ngram_join
+from riskframe.llm import hashing, ngram_join
 from riskframe.llm.components import connected_components
 from riskframe.llm.ngram_join import similar_documents
 
@@ -63,3 +65,15 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(1, 41)}, 101: 100}
+
+
+def test_hashing_a_large_batch_takes_little_memory():
+    texts = pa.array([" ".join(f"word{i * j % 997}" for j in range(300)) for i in range(2000)])
+    hashing._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        for _, _, data, offsets in hashing.text_slices(texts):
+            hashing.shingle_sets(data, offsets)
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
