@@ -56,6 +56,21 @@ def test_important_collinear_feature_is_kept(spark, sf0001, run, monkeypatch):
     assert reasons[twin] is None and all(reasons[c] == "collinear" for c in run.collinear - {twin})
 
 
+def test_fits_read_written_vectors(spark, run, monkeypatch):
+    seen = []
+
+    def looked_at(rows):
+        seen.extend(rows.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(tr, "training_rows", looked_at)
+    for fit in (run._importances, lambda features: q._probe_auc(run, features)):
+        seen.clear()
+        with pytest.raises(InterruptedError):
+            fit(run.candidates[:3])
+        assert seen and all("/training-vectors-" in path for path in seen)
+
+
 def test_selector_keeps_order_and_refuses_gaps(spark, tmp_path):
     rows = spark.createDataFrame([(1, 2.0, 3.0, 4.0)], "SK_ID_CURR long, a double, b double, c double")
     tr.FeatureSelector(features=["c", "a"], passthrough=["SK_ID_CURR"]).write().save(str(tmp_path / "s"))
