@@ -100,6 +100,23 @@ def test_search_reports_best_mean(spark, monkeypatch):
         assert 0.5 < tr.roc_auc(model, data) <= 1
 
 
+def test_fits_side_by_side_take_full_tasks(spark, monkeypatch):
+    rows = [(i, float(i % 2), "train", i % 5, 1.0, Vectors.dense([float(i)])) for i in range(60)]
+    data = spark.createDataFrame(rows, ["SK_ID_CURR", "TARGET", "split", "fold", "class_weight", "features"]).repartition(6)
+    seen = []
+
+    class Looking:
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            raise InterruptedError
+
+    monkeypatch.setattr(tr, "classifier", lambda setting, leaf: Looking())
+    with pytest.raises(InterruptedError):
+        tr.mean_fold_aucs(data, [{"depth": 2}])
+    assert set(seen) == {1}
+    assert [tr.fit_tasks(n) for n in (0, 10_001, 600_000, 5_000_000)] == [1, 2, 16, 100]
+
+
 def test_drawn_settings_lie_in_range():
     for family in q.FAMILIES:
         for s in tr.draw_settings(family):
